@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # Text form of an action time: hour with one or two digits, the rest padded.
 ACTION_TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
-# An element of a comma id list, after trimming, must be a plain integer.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
@@ -25,14 +23,12 @@ def parse_log_date(text: Column) -> Column:
 def parse_id_list(text: Column) -> Column:
     """Comma list of ids as ``array<bigint>``.
 
-    White space around elements is removed; empty and non-integer elements are
-    dropped; order and repeats are kept.  No element left, or null text, gives null.
+    Each element is cast with ``try_cast``, which trims surrounding white space
+    and gives null for empty, decimal or non-numeric text; those elements are
+    dropped and the rest kept in order with repeats.  No element left, or null
+    text, gives null.
     """
-    trimmed = F.transform(F.split(text, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    ids = F.filter(
-        F.transform(F.filter(trimmed, lambda x: x.rlike(INTEGER_TEXT)), lambda x: x.try_cast("bigint")),
-        lambda x: x.isNotNull(),
-    )
+    ids = F.filter(F.transform(F.split(text, ","), lambda x: x.try_cast("bigint")), lambda x: x.isNotNull())
     return F.when(F.size(ids) > 0, ids)
 
 

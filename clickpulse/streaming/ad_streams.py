@@ -12,8 +12,11 @@ where it stopped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,6 +96,19 @@ def _version(batch_id: int) -> int:
     return int(batch_id) + 1
 
 
+@contextmanager
+def _persisted(*frames: DataFrame):
+    """Keep frames used by several writes of one micro-batch, so the batch (and its
+    de-duplication state lookups) is computed once, then release them."""
+    for df in frames:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frames
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 def _merge_add_version(table: VersionedTable, delta: DataFrame, keys, version: int) -> None:
     base = table.read(before=version)
     table.write(ads.merge_add(base, delta, keys), version)
@@ -126,9 +142,10 @@ def start_blacklist_filtered_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         blacklist = spark.read.schema(schemas.AD_BLACKLIST).parquet(blacklist_path)
         kept = ads.drop_blacklisted_clicks(batch, blacklist)
-        if show:
-            kept.show(truncate=False)
-        tables.filtered.write(kept, _version(batch_id))
+        with _persisted(kept):
+            if show:
+                kept.show(truncate=False)
+            tables.filtered.write(kept, _version(batch_id))
 
     return _start(stream, handle, checkpoint, trigger, "blacklist_filtered_stream")
 
@@ -169,7 +186,8 @@ def start_ad_report_stream(
     stream = parse_lines(delivered_once_stream(messages))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _update_ad_reports(tables, batch, _version(batch_id))
+        with _persisted(batch):
+            _update_ad_reports(tables, batch, _version(batch_id))
 
     return _start(stream, handle, checkpoint, trigger, "ad_report_stream")
 
@@ -286,19 +304,16 @@ def start_ad_stream_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
-        tables.quarantine.write(reject_lines(batch), version)
-        clicks = parse_lines(batch).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
-        listed = tables.blacklist.read(before=version)
-        kept, new_listed = blacklist_hour_batches(
-            clicks, listed, tables.counts.read(before=version), threshold
-        )
-        kept = kept.persist()
-        try:
-            base = ads.stored_counts(tables.counts.read(before=version))
-            tables.counts.write(ads.merge_add(base, ads.ad_user_click_counts(kept), ads.USER_AD_KEY), version)
-            tables.blacklist.write(listed.unionByName(new_listed.select("user_id", "listed_batch")), version)
-            _update_ad_reports(tables, kept, version)
-        finally:
-            kept.unpersist()
+        with _persisted(batch):
+            tables.quarantine.write(reject_lines(batch), version)
+            clicks = parse_lines(batch).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
+            listed = tables.blacklist.read(before=version)
+            stored = tables.counts.read(before=version)
+            kept, new_listed = blacklist_hour_batches(clicks, listed, stored, threshold)
+            with _persisted(kept, new_listed):
+                delta = ads.ad_user_click_counts(kept)
+                tables.counts.write(ads.merge_add(ads.stored_counts(stored), delta, ads.USER_AD_KEY), version)
+                tables.blacklist.write(listed.unionByName(new_listed.select("user_id", "listed_batch")), version)
+                _update_ad_reports(tables, kept, version)
 
     return _start(deduped, handle, checkpoint, trigger, "ad_stream_job")
