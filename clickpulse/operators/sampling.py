@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.text import int_div
-from clickpulse.session import broadcast_if_small
 
 # Number of sub-groups one (date, hour) stratum is split into for the first
 # sampling pass, so a busy hour is ranked by many tasks instead of one.
 SAMPLE_SALTS = 64
-# Strata are (date, hour) pairs; this bounds the quota table for broadcasting
-# (more than a century of hours).
-MAX_STRATA = 1_000_000
 
 
 def sample_quotas(hourly: DataFrame, n: int) -> DataFrame:
@@ -58,7 +54,9 @@ def sample_sessions(sessions: DataFrame, quotas: DataFrame, seed: int = 42) -> D
         F.hour("start_time").alias("hour"),
         F.xxhash64(F.lit(int(seed)), F.col("session_id")).alias("sample_key"),
     )
-    plan = broadcast_if_small(quotas.where(F.col("quota") > 0).select("date", "hour", "quota"), MAX_STRATA)
+    # Quotas sum to at most n (each day's hours share at most n div days), so at
+    # most n strata have a positive quota: the plan is bounded by n rows.
+    plan = F.broadcast(quotas.where(F.col("quota") > 0).select("date", "hour", "quota"))
     candidates = keyed.join(plan, ["date", "hour"], "inner").withColumn(
         "salt", F.pmod(F.xxhash64(F.lit(int(seed) + 1), F.col("session_id")), F.lit(SAMPLE_SALTS))
     )
@@ -72,13 +70,13 @@ def sample_sessions(sessions: DataFrame, quotas: DataFrame, seed: int = 42) -> D
     return final.select("session_id", "start_time", "search_keywords", "click_category_ids")
 
 
-def sample_session_details(actions: DataFrame, sample: DataFrame, max_sample: int) -> DataFrame:
+def sample_session_details(actions: DataFrame, sample: DataFrame) -> DataFrame:
     """Every action of the sampled sessions.
 
-    ``max_sample`` is the sample size bound (the ``n`` of the plan); the sample
-    is broadcast only when it provably fits it.
+    A sample drawn by :func:`sample_sessions` holds at most ``n`` sessions (the
+    quotas sum to at most ``n``), so its ids are broadcast to a semi join.
     """
-    ids = broadcast_if_small(sample.select("session_id"), max_sample)
+    ids = F.broadcast(sample.select("session_id"))
     return actions.join(ids, "session_id", "left_semi").select(
         "user_id",
         "session_id",

@@ -64,7 +64,7 @@ def _random_extract(task: SessionTask, n: int, seed: int) -> tuple[DataFrame, Da
         join_sorted(F.col("search_keywords")).alias("search_keywords"),
         join_sorted(F.col("click_category_ids")).alias("click_category_ids"),
     )
-    details = sampling.sample_session_details(task.actions, sample, n)
+    details = sampling.sample_session_details(task.actions, sample)
     return rows, details
 
 

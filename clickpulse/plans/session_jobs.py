@@ -224,7 +224,7 @@ def sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_session_details(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = task_sample(spark, data_dir)
-    return sampling.sample_session_details(task_cohort_actions(spark, data_dir), sample, SAMPLE_SIZE)
+    return sampling.sample_session_details(task_cohort_actions(spark, data_dir), sample)
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ state, and hands each micro-batch to ``foreachBatch`` code that merges it into
 versioned state tables (see :mod:`clickpulse.sinks.tables`).  Micro-batch
 ``b`` reads the tables as of version ``b`` and writes version ``b + 1``
 (version 0 is the starting state), so a batch replayed after a restart reads
-the same state and rewrites the same version: replays change nothing.  The
+the same state and rewrites the same version: replays change nothing.  A batch
+without rows (one that only advances the watermark) writes nothing; readers
+take the newest version below their own, so versions need not be contiguous.  The
 stream's checkpoint records which batches were committed, so a restart resumes
 where it stopped.
 """
@@ -140,6 +142,8 @@ def start_blacklist_filtered_stream(
     stream = parse_lines(delivered_once_stream(messages))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         blacklist = spark.read.schema(schemas.AD_BLACKLIST).parquet(blacklist_path)
         kept = ads.drop_blacklisted_clicks(batch, blacklist)
         with _persisted(kept):
@@ -167,6 +171,8 @@ def start_user_ad_counts_stream(
     stream = parse_lines(delivered_once_stream(messages))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         version = _version(batch_id)
         base = ads.stored_counts(tables.counts.read(before=version))
         tables.counts.write(ads.merge_add(base, ads.ad_user_click_counts(batch), ads.USER_AD_KEY), version)
@@ -187,7 +193,8 @@ def start_ad_report_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _persisted(batch):
-            _update_ad_reports(tables, batch, _version(batch_id))
+            if not batch.isEmpty():
+                _update_ad_reports(tables, batch, _version(batch_id))
 
     return _start(stream, handle, checkpoint, trigger, "ad_report_stream")
 
@@ -218,7 +225,8 @@ def start_watermarked_trend(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.trend.write(batch, _version(batch_id))
+        if not batch.isEmpty():
+            tables.trend.write(batch, _version(batch_id))
 
     writer = (
         minutes.writeStream.queryName("ad_click_trend_watermarked")
@@ -305,6 +313,8 @@ def start_ad_stream_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
         with _persisted(batch):
+            if batch.isEmpty():
+                return
             tables.quarantine.write(reject_lines(batch), version)
             clicks = parse_lines(batch).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
             listed = tables.blacklist.read(before=version)

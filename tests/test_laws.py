@@ -45,7 +45,7 @@ def test_quotas_spread_over_days(spark):
 
 def test_sample_details_are_all_rows_of_sampled_sessions(spark, odd_dir):
     sample = session_jobs.task_sample(spark, odd_dir)
-    details = sampling.sample_session_details(session_jobs.task_cohort_actions(spark, odd_dir), sample, 1000)
+    details = sampling.sample_session_details(session_jobs.task_cohort_actions(spark, odd_dir), sample)
     sampled = {r.session_id for r in sample.collect()}
     actions = session_jobs.task_cohort_actions(spark, odd_dir)
     want = actions.where(F.col("session_id").isin(list(sampled))).count()
