@@ -18,26 +18,47 @@ def flow_pairs(flow: Sequence[int]) -> list[tuple[int, int, int]]:
     return [(i + 1, a, b) for i, (a, b) in enumerate(zip(flow, flow[1:]))]
 
 
-def _session_order() -> Window:
-    return Window.partitionBy("session_id").orderBy("action_time", "page_id")
+# Sessions are cut into chunks of this many seconds of action time before
+# ordering, so one very long session is ordered by many tasks, not one.
+CHUNK_SECONDS = 600
 
 
 def page_transitions(actions: DataFrame) -> DataFrame:
     """Each timed action's page paired with the next timed page of its session.
 
-    Rows are ordered by time, then page id; untimed rows are left out.  The
-    window needs one shuffle by session and streams through each session in
-    sorted order (spilling if a session is long).
+    Rows are ordered by time, then page id; untimed rows are left out.  To keep
+    a hot session from landing in a single task, rows are windowed per
+    (session, 10-minute chunk): ``lead`` pairs rows inside a chunk, and each
+    chunk's last row is paired with the first row of the session's next chunk,
+    found by a window over one summary row per chunk.  The result is exactly
+    the per-session ``lead`` over the whole session.
     """
-    timed = actions.where(F.col("action_time").isNotNull())
-    return (
-        timed.select(
-            "session_id",
-            F.col("page_id").alias("from_page"),
-            F.lead("page_id").over(_session_order()).alias("to_page"),
-        )
-        .where(F.col("to_page").isNotNull())
+    keyed = actions.where(F.col("action_time").isNotNull()).select(
+        "session_id",
+        "page_id",
+        "action_time",
+        F.floor(F.unix_seconds("action_time") / CHUNK_SECONDS).alias("chunk"),
+    )
+    in_chunk = Window.partitionBy("session_id", "chunk").orderBy("action_time", "page_id")
+    paired = keyed.select(
+        "session_id", "chunk", F.col("page_id").alias("from_page"), F.lead("page_id").over(in_chunk).alias("to_page")
+    )
+    inside = paired.where(F.col("to_page").isNotNull()).select("session_id", "from_page", "to_page")
+    firsts = keyed.groupBy("session_id", "chunk").agg(
+        F.min(F.struct("action_time", "page_id")).getField("page_id").alias("first_page")
     )
+    following = firsts.select(
+        "session_id",
+        "chunk",
+        F.lead("first_page").over(Window.partitionBy("session_id").orderBy("chunk")).alias("to_page"),
+    ).where(F.col("to_page").isNotNull())
+    across = (
+        paired.where(F.col("to_page").isNull())
+        .drop("to_page")
+        .join(following, ["session_id", "chunk"], "inner")
+        .select("session_id", "from_page", "to_page")
+    )
+    return inside.unionByName(across)
 
 
 def _is_pair(a: int, b: int, from_col: str = "from_page", to_col: str = "to_page") -> Column:
@@ -70,14 +91,10 @@ def _stack_steps(row: DataFrame, flow: Sequence[int], value_cols: Sequence[str],
     )
 
 
-def _pair_count_columns(flow: Sequence[int], timed: Column | None = None) -> list[Column]:
-    out = []
-    for step, a, b in flow_pairs(flow):
-        cond = _is_pair(a, b)
-        if timed is not None:
-            cond = cond & timed
-        out.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"pair_{step}"))
-    return out
+def _pair_count_columns(flow: Sequence[int]) -> list[Column]:
+    return [
+        F.count_if(F.coalesce(_is_pair(a, b), F.lit(False))).alias(f"pair_{step}") for step, a, b in flow_pairs(flow)
+    ]
 
 
 def page_pair_counts(transitions: DataFrame, flow: Sequence[int]) -> DataFrame:
@@ -93,22 +110,20 @@ def entry_page_views(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 
 
 def _funnel_row(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
-    """Entry views and every pair count in one pass over the actions.
+    """Entry views and every pair count as one row, from one global aggregation.
 
-    All rows are shuffled by session once; untimed rows form their own window
-    partition, so they count as entry views but never as transitions.
+    Transitions and entry-page actions are unioned and counted together, so the
+    two measures meet without a join; both sides pre-aggregate per task.
     """
-    timed = F.col("action_time").isNotNull()
-    w = Window.partitionBy("session_id", timed).orderBy("action_time", "page_id")
-    with_next = actions.select(
-        "page_id",
-        timed.alias("timed"),
-        F.col("page_id").alias("from_page"),
-        F.lead("page_id").over(w).alias("to_page"),
+    pairs = page_transitions(actions).select("from_page", "to_page", F.lit(False).alias("entry"))
+    entries = actions.select(
+        F.lit(None).cast("bigint").alias("from_page"),
+        F.lit(None).cast("bigint").alias("to_page"),
+        (F.col("page_id") == F.lit(int(flow[0]))).alias("entry"),
     )
-    return with_next.agg(
-        F.count_if(F.col("page_id") == F.lit(int(flow[0]))).alias("entry_views"),
-        *_pair_count_columns(flow, F.col("timed")),
+    return pairs.unionByName(entries).agg(
+        F.count_if(F.coalesce(F.col("entry"), F.lit(False))).alias("entry_views"),
+        *_pair_count_columns(flow),
     )
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from clickpulse import schemas
 from clickpulse.functions.actions import normalize_actions
@@ -241,3 +244,29 @@ def test_session_across_midnight_counts_at_start_hour(spark, users):
     assert s.collect()[0].visit_length == 20
     hourly = sessions.sessions_per_hour(s).collect()
     assert [(r.date, r.hour, r.session_count) for r in hourly] == [(dt.date(2024, 3, 1), 23, 1)]
+
+
+def test_transitions_across_chunks_equal_plain_lead(spark):
+    rnd = random.Random(7)
+    rows = []
+    # Made-up long sessions: actions hours apart, empty chunks, equal times on chunk edges.
+    for s in range(5):
+        t = 0
+        for _ in range(200):
+            t += rnd.choice([0, 1, 59, 599, 600, 601, 3600, 7200])
+            hh, rest = divmod(t, 3600)
+            day, hh = divmod(hh, 24)
+            mm, ss = divmod(rest, 60)
+            rows.append(
+                ("2024-03-01", 1, f"s{s}", rnd.randint(1, 8), f"2024-03-{1 + day:02d} {hh}:{mm:02d}:{ss:02d}",
+                 None, None, None, None, None, None, None, 1)
+            )
+    actions = normalize_actions(spark.createDataFrame(rows, schemas.RAW_ACTIONS))
+    got = sorted(tuple(r) for r in funnel.page_transitions(actions).collect())
+    w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
+    plain = (
+        actions.select("session_id", F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("to_page"))
+        .where(F.col("to_page").isNotNull())
+    )
+    assert got == sorted(tuple(r) for r in plain.collect())
+    assert len(got) == len(rows) - 5
