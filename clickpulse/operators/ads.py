@@ -159,3 +159,32 @@ def append_blacklist(existing: DataFrame, derived: DataFrame) -> DataFrame:
 def publish_lines(clicks: DataFrame) -> DataFrame:
     """Clicks in the wire format ``epoch_millis province city user_id ad_id``."""
     return format_lines(clicks)
+
+
+def ad_click_latency(clicks: DataFrame, late_seconds: int = 60, accuracy: int = 10000) -> DataFrame:
+    """Delay between click time and bus ingest time, per ingest hour and bus partition.
+
+    Exact click count, maximum delay and number of clicks later than
+    ``late_seconds``; approximate median and 99th percentile delay from a
+    mergeable quantile sketch.  Used to size de-duplication and trend watermarks.
+    """
+    delay = (F.unix_millis("ingest_ts") - F.unix_millis("ts")) / F.lit(1000.0)
+    q = F.percentile_approx(delay, [0.5, 0.99], accuracy)
+    return (
+        clicks.groupBy(F.date_trunc("hour", "ingest_ts").alias("ingest_hour"), "msg_partition")
+        .agg(
+            F.count(F.lit(1)).alias("click_count"),
+            F.count_if(delay > F.lit(float(late_seconds))).alias("late_clicks"),
+            F.max(delay).alias("max_delay_seconds"),
+            q.alias("q"),
+        )
+        .select(
+            "ingest_hour",
+            "msg_partition",
+            "click_count",
+            "late_clicks",
+            "max_delay_seconds",
+            F.col("q")[0].alias("p50_delay_seconds"),
+            F.col("q")[1].alias("p99_delay_seconds"),
+        )
+    )

@@ -140,6 +140,11 @@ def approx_daily_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.approx_daily_ad_reach(clicks(spark, data_dir))
 
 
+def ad_click_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-to-ingest delay per ingest hour and bus partition (no blacklist)."""
+    return ads.ad_click_latency(clicks(spark, data_dir))
+
+
 def user_ad_count_store(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schemas.AD_USER_CLICK_COUNT)
 

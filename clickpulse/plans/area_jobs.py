@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import areas
 from clickpulse.plans.action_jobs import PRODUCT_STATUS_SQL, typed_actions
+from clickpulse.plans.session_jobs import COHORT_ACTIONS_SQL, DEFAULT_TASK, task_cohort_actions
 from clickpulse.plans.sqltext import normalized_actions
 from clickpulse.sources import tables as src
 
@@ -76,3 +77,15 @@ FROM (SELECT *, rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS ran
       FROM ({PRODUCT_CLICKS_WITH_INFO_SQL}))
 WHERE rank <= {TOP_K}
 """
+
+
+def area_top_products_by_cohort(spark: SparkSession, data_dir: str, params=DEFAULT_TASK, k: int = TOP_K) -> DataFrame:
+    """The top products per area, counting only the task cohort's product clicks."""
+    clicks = areas.clicks_with_area(task_cohort_actions(spark, data_dir, params), src.read_city_area(spark, data_dir))
+    counts = areas.product_clicks_with_info(areas.area_product_clicks(clicks), src.read_product_info(spark, data_dir))
+    return areas.area_top_products(counts, k)
+
+
+AREA_TOP_PRODUCTS_BY_COHORT_SQL = (
+    AREA_TOP_PRODUCTS_SQL.replace(f"({normalized_actions()})", f"({COHORT_ACTIONS_SQL})")
+)

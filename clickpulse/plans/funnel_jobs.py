@@ -1,4 +1,4 @@
-"""Page-flow funnel jobs over the whole action log (no cohort filter)."""
+"""Page-flow funnel jobs: over the whole action log, and over one task cohort."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import funnel
 from clickpulse.plans.action_jobs import typed_actions
+from clickpulse.plans.session_jobs import COHORT_ACTIONS_SQL, DEFAULT_TASK, task_cohort_actions
 from clickpulse.plans.sqltext import normalized_actions
 
 # The target page flow of the conversion report.
@@ -89,3 +90,35 @@ e AS (SELECT step, from_page || '_' || to_page || '=' ||
              ELSE 'null' END AS entry FROM d)
 SELECT string_agg(entry, '|' ORDER BY step) AS convert_rate FROM e
 """
+
+
+def page_conversion_by_cohort(spark: SparkSession, data_dir: str, params=DEFAULT_TASK, flow=TARGET_FLOW) -> DataFrame:
+    """One-hop conversion along the flow over the task cohort's actions only."""
+    return funnel.page_conversion(task_cohort_actions(spark, data_dir, params), flow)
+
+
+def _conversion_sql(actions_sql: str) -> str:
+    pairs = f"""
+SELECT session_id, from_page, to_page FROM (
+  SELECT session_id, page_id AS from_page,
+         lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS to_page
+  FROM ({actions_sql}) WHERE action_time IS NOT NULL
+) WHERE to_page IS NOT NULL
+"""
+    counts = f"""
+SELECT CAST(p.s AS INTEGER) AS step, CAST(p.a AS BIGINT) AS from_page, CAST(p.b AS BIGINT) AS to_page,
+       count(t.session_id) AS pair_count
+FROM (VALUES {_pairs_values(TARGET_FLOW)}) p(s, a, b)
+LEFT JOIN ({pairs}) t ON t.from_page = p.a AND t.to_page = p.b
+GROUP BY 1, 2, 3
+"""
+    entry = f"SELECT count(*) FILTER (WHERE page_id = {TARGET_FLOW[0]}) FROM ({actions_sql})"
+    return f"""
+WITH c AS ({counts}),
+d AS (SELECT step, from_page, to_page, pair_count,
+             coalesce(lag(pair_count) OVER (ORDER BY step), ({entry})) AS den FROM c)
+SELECT step, from_page, to_page, pair_count, CASE WHEN den > 0 THEN pair_count::DOUBLE / den END AS rate FROM d
+"""
+
+
+PAGE_CONVERSION_BY_COHORT_SQL = _conversion_sql(COHORT_ACTIONS_SQL)

@@ -80,6 +80,8 @@ CASES = [
     ("ad_province_top3_stream", stream_jobs.ad_province_top3_stream, ad_jobs.AD_PROVINCE_TOP3_SQL),
     ("ad_click_trend_stream", stream_jobs.ad_click_trend_stream, ad_jobs.AD_CLICK_TREND_SQL),
     ("ad_stream_job", stream_jobs.ad_stream_job, stream_jobs.AD_STREAM_JOB_SQL),
+    ("page_conversion_by_cohort", funnel_jobs.page_conversion_by_cohort, funnel_jobs.PAGE_CONVERSION_BY_COHORT_SQL),
+    ("area_top_products_by_cohort", area_jobs.area_top_products_by_cohort, area_jobs.AREA_TOP_PRODUCTS_BY_COHORT_SQL),
 ]
 
 

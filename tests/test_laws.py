@@ -88,3 +88,20 @@ def test_reach_estimates_are_close(spark, odd_dir):
         errors.append(abs(approx[key].approx_users - row.users) / row.users)
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_latency_profile_matches_exact_counts(spark, odd_dir):
+    clicks = ad_jobs.clicks(spark, odd_dir)
+    got = {(r.ingest_hour, r.msg_partition): r for r in ads.ad_click_latency(clicks).collect()}
+    delays = {}
+    for r in clicks.select("ingest_ts", "ts", "msg_partition").collect():
+        key = (r.ingest_ts.replace(minute=0, second=0, microsecond=0), r.msg_partition)
+        delays.setdefault(key, []).append((r.ingest_ts - r.ts).total_seconds())
+    assert set(got) == set(delays)
+    for key, values in delays.items():
+        row = got[key]
+        values.sort()
+        assert row.click_count == len(values)
+        assert row.late_clicks == sum(v > 60 for v in values)
+        assert abs(row.max_delay_seconds - values[-1]) < 1e-6
+        assert values[0] - 1e-6 <= row.p50_delay_seconds <= values[-1] + 1e-6
