@@ -9,7 +9,7 @@ from clickpulse import schemas
 from clickpulse.operators import ads
 from clickpulse.plans.sqltext import PARSED_CLICKS
 from clickpulse.session import prepare, run_folder
-from clickpulse.sinks.tables import VersionedTable, replace_table
+from clickpulse.sinks.tables import DatedVersionedTable, VersionedTable, replace_table
 from clickpulse.sources import tables as src
 
 # Daily clicks of one user on one ad at which the user is blacklisted.
@@ -145,8 +145,8 @@ def ad_click_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_click_latency(clicks(spark, data_dir))
 
 
-def user_ad_count_store(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, schemas.AD_USER_CLICK_COUNT)
+def user_ad_count_store(spark: SparkSession, path: str) -> DatedVersionedTable:
+    return DatedVersionedTable(spark, path, schemas.AD_USER_CLICK_COUNT)
 
 
 def merge_counts_into(spark: SparkSession, store: VersionedTable, delta: DataFrame, batch_id: int) -> DataFrame:
@@ -155,9 +155,9 @@ def merge_counts_into(spark: SparkSession, store: VersionedTable, delta: DataFra
     A batch already committed is not applied again, so a replay adds nothing.
     """
     if not store.has(batch_id):
-        base = ads.stored_counts(store.read(before=batch_id))
+        base = ads.stored_counts(store.read(before=batch_id, dates=store.touched_dates(delta)))
         store.write(ads.merge_add(base, delta, ads.USER_AD_KEY), batch_id)
-    return store.read()
+    return ads.stored_counts(store.read())
 
 
 def merge_user_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:

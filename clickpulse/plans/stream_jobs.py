@@ -80,7 +80,7 @@ def ad_click_trend_watermarked(spark: SparkSession, data_dir: str, delay: str =
     """Per-minute counts with state bounded by a click-time watermark; returns the emitted minutes."""
     tables, checkpoint = _tables(spark, "ad_click_trend_watermarked")
     _run(ad_streams.start_watermarked_trend(_messages(spark, data_dir), tables, checkpoint, delay, DRAIN))
-    return ad_streams.appended_versions(tables.trend)
+    return ad_streams.appended_versions(tables.closed_minutes)
 
 
 def ad_stream_job(spark: SparkSession, data_dir: str, threshold: int = BLACKLIST_THRESHOLD) -> DataFrame:

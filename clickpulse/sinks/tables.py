@@ -98,3 +98,64 @@ class VersionedTable:
 
     def has(self, version: int) -> bool:
         return version in self.versions()
+
+
+class DatedVersionedTable(VersionedTable):
+    """A keyed state table whose versions hold only the dates they changed.
+
+    Version ``n`` is written as ``<path>/v=<n>/date=<d>/`` for each date ``d``
+    present in its rows.  The table as of a version is, for every date, that
+    date's rows in the newest committed version holding the date.  A batch that
+    touches one day therefore reads and rewrites one day of state, however long
+    the table's history; replaying a batch rewrites the same version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = "date"):
+        super().__init__(spark, path, schema)
+        self.date_column = date_column
+
+    def _dated_versions(self, before: int | None) -> dict[str, int]:
+        """date -> newest committed version (below ``before``) holding it."""
+        committed = {v for v in self.versions() if before is None or v < before}
+        if not committed:
+            return {}
+        fs, _ = _jvm_fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v=*/{self.date_column}=*")
+        newest: dict[str, int] = {}
+        for status in fs.globStatus(pattern) or []:
+            date = status.getPath().getName().split("=", 1)[1]
+            version = int(status.getPath().getParent().getName()[2:])
+            if version in committed and version > newest.get(date, -1):
+                newest[date] = version
+        return newest
+
+    def read(self, before: int | None = None, dates: list[str] | None = None) -> DataFrame:
+        """The table as of the newest versions (below ``before``), optionally only some dates."""
+        newest = self._dated_versions(before)
+        if dates is not None:
+            wanted = set(dates)
+            newest = {d: v for d, v in newest.items() if d in wanted}
+        if not newest:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/v={v}/{self.date_column}={d}" for d, v in sorted(newest.items())]
+        with_version = StructType([*self.schema.fields, *self.spark.createDataFrame([], "v int").schema.fields])
+        return (
+            self.spark.read.schema(with_version)
+            .option("basePath", self.path)
+            .parquet(*paths)
+            .select(*self.schema.fieldNames())
+        )
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write the rows of the dates ``df`` holds as ``version`` (the other dates stay as they are)."""
+        (
+            df.select(*self.schema.fieldNames())
+            .write.mode("overwrite")
+            .partitionBy(self.date_column)
+            .parquet(version_path(self.path, version))
+        )
+
+    def touched_dates(self, df: DataFrame) -> list[str]:
+        """Distinct dates of a batch's rows (a handful per batch, collected as metadata)."""
+        return [r[0] for r in df.select(self.date_column).distinct().collect()]

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpulse import schemas
 from clickpulse.functions.ads import click_date, parse_lines, reject_lines
 from clickpulse.operators import ads
-from clickpulse.sinks.tables import VersionedTable
+from clickpulse.sinks.tables import DatedVersionedTable, VersionedTable
 from clickpulse.streaming.source import delivered_once_stream
 
 # Processing-time interval of the production ad stream.
@@ -50,29 +50,35 @@ class AdTables:
     spark: SparkSession
     root: str
 
-    def table(self, name: str, ddl_or_schema) -> VersionedTable:
+    def table(self, name: str, ddl_or_schema, dated: bool = False) -> VersionedTable:
         schema = _schema(self.spark, ddl_or_schema) if isinstance(ddl_or_schema, str) else ddl_or_schema
-        return VersionedTable(self.spark, f"{self.root.rstrip('/')}/{name}", schema)
+        kind = DatedVersionedTable if dated else VersionedTable
+        return kind(self.spark, f"{self.root.rstrip('/')}/{name}", schema)
 
     @property
-    def counts(self) -> VersionedTable:
-        return self.table("ad_user_click_count", schemas.AD_USER_CLICK_COUNT)
+    def counts(self) -> DatedVersionedTable:
+        return self.table("ad_user_click_count", schemas.AD_USER_CLICK_COUNT, dated=True)
 
     @property
     def blacklist(self) -> VersionedTable:
         return self.table("ad_blacklist", BLACKLIST_STATE)
 
     @property
-    def ad_stat(self) -> VersionedTable:
-        return self.table("ad_stat", AD_STAT)
+    def ad_stat(self) -> DatedVersionedTable:
+        return self.table("ad_stat", AD_STAT, dated=True)
 
     @property
-    def province_top3(self) -> VersionedTable:
-        return self.table("ad_province_top3", PROVINCE_TOP3)
+    def province_top3(self) -> DatedVersionedTable:
+        return self.table("ad_province_top3", PROVINCE_TOP3, dated=True)
 
     @property
-    def trend(self) -> VersionedTable:
-        return self.table("ad_click_trend", TREND)
+    def trend(self) -> DatedVersionedTable:
+        return self.table("ad_click_trend", TREND, dated=True)
+
+    @property
+    def closed_minutes(self) -> VersionedTable:
+        """Per-minute counts emitted once final by the watermarked trend, one version per batch."""
+        return self.table("ad_click_trend_closed", TREND)
 
     @property
     def quarantine(self) -> VersionedTable:
@@ -111,21 +117,32 @@ def _persisted(*frames: DataFrame):
             df.unpersist()
 
 
-def _merge_add_version(table: VersionedTable, delta: DataFrame, keys, version: int) -> None:
-    base = table.read(before=version)
+def _merge_add_version(table: DatedVersionedTable, delta: DataFrame, keys, version: int) -> None:
+    """Add ``delta`` into the days it touches, writing only those days as ``version``."""
+    touched = table.touched_dates(delta)
+    base = table.read(before=version, dates=touched)
     table.write(ads.merge_add(base, delta, keys), version)
 
 
 def _update_ad_reports(tables: AdTables, kept: DataFrame, version: int) -> None:
-    """Running ad_stat and trend totals plus the touched provinces' top three from ``kept`` clicks."""
-    delta_stat = ads.ad_stat(kept)
-    _merge_add_version(tables.ad_stat, delta_stat, ads.AD_STAT_KEY, version)
-    stat = tables.ad_stat.read(before=version + 1)
-    touched = delta_stat.select(*ads.PROVINCE_GROUP).distinct()
-    new_top = ads.ad_province_top3(stat.join(touched, list(ads.PROVINCE_GROUP), "left_semi"))
-    tables.province_top3.write(
-        ads.replace_groups(tables.province_top3.read(before=version), new_top, ads.PROVINCE_GROUP), version
-    )
+    """Running ad_stat and trend totals plus the touched provinces' top three from ``kept`` clicks.
+
+    Only the days the batch touches are read and rewritten.  The top three of a
+    touched (date, province) are ranked over its full running totals.
+    """
+    delta_stat = ads.ad_stat(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = tables.ad_stat.touched_dates(delta_stat)
+        base = tables.ad_stat.read(before=version, dates=touched)
+        stat = ads.merge_add(base, delta_stat, ads.AD_STAT_KEY)
+        tables.ad_stat.write(stat, version)
+        stat = tables.ad_stat.read(before=version + 1, dates=touched)
+        groups = delta_stat.select(*ads.PROVINCE_GROUP).distinct()
+        new_top = ads.ad_province_top3(stat.join(groups, list(ads.PROVINCE_GROUP), "left_semi"))
+        old_top = tables.province_top3.read(before=version, dates=touched)
+        tables.province_top3.write(ads.replace_groups(old_top, new_top, ads.PROVINCE_GROUP), version)
+    finally:
+        delta_stat.unpersist()
     _merge_add_version(tables.trend, ads.ad_click_trend(kept), ads.TREND_KEY, version)
 
 
@@ -173,9 +190,7 @@ def start_user_ad_counts_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        version = _version(batch_id)
-        base = ads.stored_counts(tables.counts.read(before=version))
-        tables.counts.write(ads.merge_add(base, ads.ad_user_click_counts(batch), ads.USER_AD_KEY), version)
+        _merge_add_version(tables.counts, ads.ad_user_click_counts(batch), ads.USER_AD_KEY, _version(batch_id))
 
     return _start(stream, handle, checkpoint, trigger, "ad_user_click_counts_stream")
 
@@ -226,7 +241,7 @@ def start_watermarked_trend(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            tables.trend.write(batch, _version(batch_id))
+            tables.closed_minutes.write(batch, _version(batch_id))
 
     writer = (
         minutes.writeStream.queryName("ad_click_trend_watermarked")
@@ -318,7 +333,8 @@ def start_ad_stream_job(
             tables.quarantine.write(reject_lines(batch), version)
             clicks = parse_lines(batch).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
             listed = tables.blacklist.read(before=version)
-            stored = tables.counts.read(before=version)
+            touched = [r[0] for r in clicks.select(click_date(F.col("ts"))).distinct().collect()]
+            stored = tables.counts.read(before=version, dates=touched)
             kept, new_listed = blacklist_hour_batches(clicks, listed, stored, threshold)
             with _persisted(kept, new_listed):
                 delta = ads.ad_user_click_counts(kept)

@@ -169,6 +169,6 @@ def test_watermarked_trend_drops_only_late_clicks(spark):
         _source(spark, f"{work}/messages"), tables, f"{work}/checkpoint", "10 minutes", DRAIN
     )
     q.awaitTermination()
-    got = as_bag(ad_streams.appended_versions(tables.trend).select("hour", "minute", "click_count").collect())
+    got = as_bag(ad_streams.appended_versions(tables.closed_minutes).select("hour", "minute", "click_count").collect())
     assert ("07", "00", 1) in got and ("07", "30", 1) in got and ("09", "00", 1) in got
     assert [g for g in got if g[:2] == ("07", "00")] == [("07", "00", 1)]
