@@ -1,8 +1,7 @@
 """Task parameters of the session analysis.
 
-One frozen record replaces the reference-style JSON parameter string: dates are
-required and inclusive, every filter is optional and an unset filter passes
-every session.
+One frozen record holds a task's settings: dates are required and inclusive,
+every filter is optional and an unset filter passes every session.
 """
 
 from __future__ import annotations

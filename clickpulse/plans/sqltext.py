@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, for DuckDB, what each job returns.
+"""Shared pieces of the DuckDB SQL that states what each job returns.
 
 The SQL runs over the input tables registered as views under their own names
 and is used by the tests to check the Spark jobs.  These fragments type the raw
