@@ -31,24 +31,26 @@ def report_path(spark: SparkSession, table: str) -> str:
 
 
 class SessionTask:
-    """The shared inputs of one session-analysis task: typed actions, cohort and its actions.
+    """The shared inputs of one session-analysis task: the cohort and its actions.
 
-    The cohort and its actions feed several reports, so they are persisted
-    (memory, spilling to disk) for the run and released by :meth:`close`.
+    The cohort feeds every report, so it is checkpointed to the shared folder
+    named by ``spark.checkpoint.dir``: later reports read it back instead of
+    re-running the session aggregation, and a lost executor costs a re-read,
+    not a recomputation.  The cohort's actions are persisted (memory, spilling
+    to disk) for the run and released by :meth:`close`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, params: TaskParams = DEFAULT_TASK):
         self.spark = prepare(spark)
+        work_root(spark)
         self.params = params
         actions = task_actions(spark, data_dir, params)
-        self.cohort = sessions.session_cohort(actions, src.read_user_info(spark, data_dir), params).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        cohort = sessions.session_cohort(actions, src.read_user_info(spark, data_dir), params)
+        self.cohort = cohort.checkpoint(eager=True)
         self.actions = sessions.cohort_actions(actions, self.cohort).persist(StorageLevel.MEMORY_AND_DISK)
 
     def close(self) -> None:
         self.actions.unpersist()
-        self.cohort.unpersist()
 
 
 def _aggr_stat(task: SessionTask) -> DataFrame:
