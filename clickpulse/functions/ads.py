@@ -79,6 +79,11 @@ def format_lines(clicks: DataFrame) -> DataFrame:
     )
 
 
+def line_click_date(value: Column) -> Column:
+    """UTC day (``yyyy-MM-dd``) of a valid message's click time; null for a rejected line."""
+    return F.when(is_valid_line(value), click_date(_parsed_columns(value)["ts"]))
+
+
 def click_date(ts: Column) -> Column:
     """UTC day of a click as ``yyyy-MM-dd``."""
     return F.date_format(ts, "yyyy-MM-dd")

@@ -14,6 +14,7 @@ where it stopped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse import schemas
-from clickpulse.functions.ads import click_date, parse_lines, reject_lines
+from clickpulse.functions.ads import click_date, line_click_date, parse_lines, reject_lines
 from clickpulse.operators import ads
 from clickpulse.sinks.tables import DatedVersionedTable, VersionedTable
 from clickpulse.streaming.source import delivered_once_stream
@@ -104,6 +105,17 @@ def _version(batch_id: int) -> int:
     return int(batch_id) + 1
 
 
+def _run_together(*steps) -> None:
+    """Run independent sink writes of one micro-batch as concurrent Spark jobs.
+
+    Each step writes its own table version; the batch fails (and is retried,
+    rewriting the same versions) if any step fails.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 @contextmanager
 def _persisted(*frames: DataFrame):
     """Keep frames used by several writes of one micro-batch, so the batch (and its
@@ -117,33 +129,44 @@ def _persisted(*frames: DataFrame):
             df.unpersist()
 
 
-def _merge_add_version(table: DatedVersionedTable, delta: DataFrame, keys, version: int) -> None:
-    """Add ``delta`` into the days it touches, writing only those days as ``version``."""
-    touched = table.touched_dates(delta)
+def _merge_add_version(
+    table: DatedVersionedTable, delta: DataFrame, keys, version: int, touched: list[str] | None = None
+) -> DataFrame:
+    """Add ``delta`` into the days it touches, writing only those days as ``version``.
+
+    ``touched`` may name a superset of the delta's days (rewriting an untouched
+    day leaves it as it was).  Returns the merged rows of the touched days.
+    """
+    touched = table.touched_dates(delta) if touched is None else touched
     base = table.read(before=version, dates=touched)
-    table.write(ads.merge_add(base, delta, keys), version)
+    merged = ads.merge_add(base, delta, keys)
+    table.write(merged, version)
+    return merged
 
 
-def _update_ad_reports(tables: AdTables, kept: DataFrame, version: int) -> None:
-    """Running ad_stat and trend totals plus the touched provinces' top three from ``kept`` clicks.
+def _update_ad_reports(tables: AdTables, kept: DataFrame, version: int, touched: list[str] | None = None) -> list:
+    """Steps updating ad_stat, the touched provinces' top three and the trend from ``kept`` clicks.
 
     Only the days the batch touches are read and rewritten.  The top three of a
-    touched (date, province) are ranked over its full running totals.
+    touched (date, province) are ranked over its full running totals, read back
+    from the version just written.  Returns the steps, to be run together.
     """
-    delta_stat = ads.ad_stat(kept).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = tables.ad_stat.touched_dates(delta_stat)
-        base = tables.ad_stat.read(before=version, dates=touched)
-        stat = ads.merge_add(base, delta_stat, ads.AD_STAT_KEY)
-        tables.ad_stat.write(stat, version)
+    if touched is None:
+        touched = [r[0] for r in kept.select(click_date(F.col("ts"))).distinct().collect()]
+
+    def stat_and_top() -> None:
+        delta_stat = ads.ad_stat(kept)
+        _merge_add_version(tables.ad_stat, delta_stat, ads.AD_STAT_KEY, version, touched)
         stat = tables.ad_stat.read(before=version + 1, dates=touched)
         groups = delta_stat.select(*ads.PROVINCE_GROUP).distinct()
         new_top = ads.ad_province_top3(stat.join(groups, list(ads.PROVINCE_GROUP), "left_semi"))
         old_top = tables.province_top3.read(before=version, dates=touched)
         tables.province_top3.write(ads.replace_groups(old_top, new_top, ads.PROVINCE_GROUP), version)
-    finally:
-        delta_stat.unpersist()
-    _merge_add_version(tables.trend, ads.ad_click_trend(kept), ads.TREND_KEY, version)
+
+    def trend() -> None:
+        _merge_add_version(tables.trend, ads.ad_click_trend(kept), ads.TREND_KEY, version, touched)
+
+    return [stat_and_top, trend]
 
 
 def start_blacklist_filtered_stream(
@@ -209,7 +232,7 @@ def start_ad_report_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _persisted(batch):
             if not batch.isEmpty():
-                _update_ad_reports(tables, batch, _version(batch_id))
+                _run_together(*_update_ad_reports(tables, batch, _version(batch_id)))
 
     return _start(stream, handle, checkpoint, trigger, "ad_report_stream")
 
@@ -328,18 +351,28 @@ def start_ad_stream_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
         with _persisted(batch):
-            if batch.isEmpty():
+            # One small query gives both "is the batch empty" and the days it touches.
+            days = [r[0] for r in batch.select(line_click_date(F.col("value"))).distinct().collect()]
+            if not days:
                 return
-            tables.quarantine.write(reject_lines(batch), version)
+            touched = [d for d in days if d is not None]
             clicks = parse_lines(batch).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
             listed = tables.blacklist.read(before=version)
-            touched = [r[0] for r in clicks.select(click_date(F.col("ts"))).distinct().collect()]
             stored = tables.counts.read(before=version, dates=touched)
             kept, new_listed = blacklist_hour_batches(clicks, listed, stored, threshold)
             with _persisted(kept, new_listed):
-                delta = ads.ad_user_click_counts(kept)
-                tables.counts.write(ads.merge_add(ads.stored_counts(stored), delta, ads.USER_AD_KEY), version)
-                tables.blacklist.write(listed.unionByName(new_listed.select("user_id", "listed_batch")), version)
-                _update_ad_reports(tables, kept, version)
+                kept.count()
+
+                def counts() -> None:
+                    delta = ads.ad_user_click_counts(kept)
+                    tables.counts.write(ads.merge_add(ads.stored_counts(stored), delta, ads.USER_AD_KEY), version)
+
+                def blacklist() -> None:
+                    tables.blacklist.write(listed.unionByName(new_listed.select("user_id", "listed_batch")), version)
+
+                def quarantine() -> None:
+                    tables.quarantine.write(reject_lines(batch), version)
+
+                _run_together(counts, blacklist, quarantine, *_update_ad_reports(tables, kept, version, touched))
 
     return _start(deduped, handle, checkpoint, trigger, "ad_stream_job")
