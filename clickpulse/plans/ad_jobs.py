@@ -49,7 +49,10 @@ WHERE NOT regexp_full_match(value, '[0-9]+ [0-9]+ [0-9]+ [0-9]+ [0-9]+')
 """
 
 
-def read_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_blacklist(spark: SparkSession, data_dir: str, jdbc: dict[str, str] | None = None) -> DataFrame:
+    """The distinct blacklisted users, from the stored table or, with ``jdbc`` options, a database table."""
+    if jdbc:
+        return ads.read_blacklist(spark.read.format("jdbc").options(**jdbc).load())
     return ads.read_blacklist(src.read_ad_blacklist(prepare(spark), data_dir))
 
 
@@ -228,10 +231,22 @@ SELECT user_id, bool_and(newly) AS newly_listed FROM (
 """
 
 
+def write_ad_lines(lines: DataFrame, target: str | None = None, kafka_options: dict[str, str] | None = None) -> None:
+    """Publish wire-format lines as unkeyed messages: to a Kafka topic or a text folder.
+
+    ``kafka_options`` needs ``kafka.bootstrap.servers`` and ``topic``.
+    """
+    if kafka_options:
+        lines.select("value").write.format("kafka").options(**kafka_options).save()
+    elif target:
+        lines.select("value").write.mode("overwrite").text(target)
+    else:
+        raise ValueError("give a text folder or Kafka options")
+
+
 def publish_ad_lines_to(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Write every parsed click as an unkeyed text message to the folder ``target``."""
-    lines = ads.publish_lines(clicks(spark, data_dir))
-    lines.write.mode("overwrite").text(target)
+    write_ad_lines(ads.publish_lines(clicks(spark, data_dir)), target)
     return spark.read.text(target)
 
 

@@ -28,16 +28,27 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def append_report(df: DataFrame, path: str, task_id: str) -> DataFrame:
+def append_report(df: DataFrame, path: str, task_id: str, jdbc: dict[str, str] | None = None) -> DataFrame:
     """Tag rows with ``task_id`` (first column) and append them to the report table at ``path``.
 
-    Returns the rows of this task read back from the table.
+    With ``jdbc`` options (``url``, ``dbtable`` and credentials) the rows are
+    also appended to that database table through Spark's JDBC writer, which
+    batches inserts per partition.  Returns the rows of this task read back
+    from the Parquet table.
     """
     tagged = df.select(F.lit(task_id).alias("task_id"), *df.columns)
     tagged.write.mode("append").parquet(path)
+    if jdbc:
+        tagged.write.format("jdbc").options(**jdbc).mode("append").save()
     return read_report(df.sparkSession, path, task_id, tagged.schema)
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a pipeline stage so SQL can query it (``spark.sql("select ... from name")``)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def read_report(spark: SparkSession, path: str, task_id: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path).where(F.col("task_id") == F.lit(task_id))

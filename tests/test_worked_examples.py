@@ -14,6 +14,7 @@ from clickpulse.functions.actions import normalize_actions
 from clickpulse.functions.dimensions import with_product_status
 from clickpulse.operators import areas, categories, funnel, sessions
 from clickpulse.params import TaskParams
+from clickpulse.sinks.tables import publish_view
 
 # Made-up actions for the tests: one date, five sessions, user 9 has no profile.
 ACTIONS = [
@@ -270,3 +271,9 @@ def test_transitions_across_chunks_equal_plain_lead(spark):
     )
     assert got == sorted(tuple(r) for r in plain.collect())
     assert len(got) == len(rows) - 5
+
+
+def test_published_view_answers_sql(spark, actions):
+    publish_view(sessions.summarize_sessions(actions), "session_summary_view")
+    got = spark.sql("select session_id from session_summary_view where step_length = 4 order by 1").collect()
+    assert [r.session_id for r in got] == ["s1", "s2"]
