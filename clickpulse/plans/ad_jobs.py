@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,8 +159,12 @@ def merge_counts_into(spark: SparkSession, store: VersionedTable, delta: DataFra
     A batch already committed is not applied again, so a replay adds nothing.
     """
     if not store.has(batch_id):
-        base = ads.stored_counts(store.read(before=batch_id, dates=store.touched_dates(delta)))
-        store.write(ads.merge_add(base, delta, ads.USER_AD_KEY), batch_id)
+        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            base = ads.stored_counts(store.read(before=batch_id, dates=store.touched_dates(delta)))
+            store.write(ads.merge_add(base, delta, ads.USER_AD_KEY), batch_id)
+        finally:
+            delta.unpersist()
     return ads.stored_counts(store.read())
 
 
