@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from clickpulse.functions.actions import normalize_actions
 from clickpulse.operators import ads, sampling, sessions
-from clickpulse.plans import ad_jobs, session_jobs
+from clickpulse.plans import action_jobs, ad_jobs, session_jobs
 from clickpulse.sources import tables as src
 
 
@@ -105,3 +107,22 @@ def test_latency_profile_matches_exact_counts(spark, odd_dir):
         assert row.late_clicks == sum(v > 60 for v in values)
         assert abs(row.max_delay_seconds - values[-1]) < 1e-6
         assert values[0] - 1e-6 <= row.p50_delay_seconds <= values[-1] + 1e-6
+
+
+def test_ingest_replaces_instead_of_doubling(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="ingest-") + "/actions"
+    first_bad = action_jobs.ingest_user_actions_to(spark, odd_dir, target)
+    first = spark.read.parquet(target).count()
+    second_bad = action_jobs.ingest_user_actions_to(spark, odd_dir, target)
+    assert spark.read.parquet(target).count() == first == src.read_raw_actions(spark, odd_dir).count()
+    assert first_bad == second_bad > 0
+    assert {f.name for f in spark.read.parquet(target).schema.fields} >= {"date", "action_time", "order_category_ids"}
+
+
+def test_every_message_is_parsed_or_quarantined_once(spark, odd_dir):
+    log = src.read_ad_click_log(spark, odd_dir)
+    parsed = ads.parse_ad_clicks(log).select("msg_partition", "msg_offset")
+    rejected = ads.ad_click_rejects(log).select("msg_partition", "msg_offset")
+    messages = log.select("msg_partition", "msg_offset").distinct()
+    both = parsed.unionByName(rejected)
+    assert both.count() == messages.count() == both.distinct().count()
