@@ -44,7 +44,7 @@ def blacklist_filtered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     blacklist_path = src.table_path(data_dir, "ad_blacklist")
     _run(
         ad_streams.start_blacklist_filtered_stream(
-            _messages(spark, data_dir), blacklist_path, tables, checkpoint, DRAIN, show=False
+            _messages(spark, data_dir), blacklist_path, tables, checkpoint, DRAIN, show=True
         )
     )
     return ad_streams.filtered_clicks(tables)
