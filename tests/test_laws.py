@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clickpulse.functions.actions import normalize_actions
+from clickpulse.functions.ads import format_lines, parse_lines
 from clickpulse.operators import ads, sampling, sessions
 from clickpulse.plans import action_jobs, ad_jobs, session_jobs
 from clickpulse.sources import tables as src
@@ -126,3 +127,18 @@ def test_every_message_is_parsed_or_quarantined_once(spark, odd_dir):
     messages = log.select("msg_partition", "msg_offset").distinct()
     both = parsed.unionByName(rejected)
     assert both.count() == messages.count() == both.distinct().count()
+
+
+def test_published_lines_parse_back_to_the_same_clicks(spark, odd_dir):
+    clicks = ad_jobs.clicks(spark, odd_dir)
+    cols = ["ts", "province", "city", "user_id", "ad_id"]
+    lines = format_lines(clicks).select(
+        F.lit(0).cast("int").alias("msg_partition"),
+        F.lit(0).cast("bigint").alias("msg_offset"),
+        F.current_timestamp().alias("ingest_ts"),
+        "value",
+    )
+    again = parse_lines(lines).select(*cols)
+    assert again.count() == clicks.count()
+    assert again.exceptAll(clicks.select(*cols)).count() == 0
+    assert clicks.select(*cols).exceptAll(again).count() == 0
