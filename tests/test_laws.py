@@ -11,6 +11,7 @@ from clickpulse.functions.ads import format_lines, parse_lines
 from clickpulse.operators import ads, sampling, sessions
 from clickpulse.plans import action_jobs, ad_jobs, session_jobs
 from clickpulse.sources import tables as src
+from tests.conftest import as_bag
 
 
 def test_sample_meets_every_quota_exactly_and_repeats(spark, odd_dir):
@@ -138,7 +139,5 @@ def test_published_lines_parse_back_to_the_same_clicks(spark, odd_dir):
         F.current_timestamp().alias("ingest_ts"),
         "value",
     )
-    again = parse_lines(lines).select(*cols)
-    assert again.count() == clicks.count()
-    assert again.exceptAll(clicks.select(*cols)).count() == 0
-    assert clicks.select(*cols).exceptAll(again).count() == 0
+    again = as_bag(parse_lines(lines).select(*cols).collect())
+    assert again == as_bag(clicks.select(*cols).collect())
