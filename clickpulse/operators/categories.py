@@ -8,24 +8,68 @@ from pyspark.sql import functions as F
 KINDS = ("click", "order", "pay")
 
 
-def category_events(actions: DataFrame) -> DataFrame:
-    """One ``(category_id, kind)`` row per click and per element of order and pay lists.
+def _touch_array():
+    """Per action row, its category touches as an array of ``(category_id, kind)`` structs."""
 
-    The three kinds are read independently from the same row in one pass: the
-    row's touches are concatenated into an array of structs and exploded, so
-    the scan is read once (no union of three scans).
-    """
     def tag(c, kind):
         return F.struct(c.alias("category_id"), F.lit(kind).alias("kind"))
 
     empty = F.array().cast("array<struct<category_id:bigint,kind:string>>")
     click = F.when(F.col("click_category_id").isNotNull(), F.array(tag(F.col("click_category_id"), "click")))
-    touches = F.concat(
+    return F.concat(
         F.coalesce(click, empty),
         F.coalesce(F.transform("order_category_ids", lambda x: tag(x, "order")), empty),
         F.coalesce(F.transform("pay_category_ids", lambda x: tag(x, "pay")), empty),
     )
-    return actions.select(F.inline(touches))
+
+
+def _touches_with_time(actions: DataFrame) -> DataFrame:
+    """Category touches with their session and action time (one row per touch)."""
+    return actions.select("session_id", "action_time", F.inline(_touch_array()))
+
+
+def category_conversion(actions: DataFrame) -> DataFrame:
+    """Per category: sessions that clicked it, and how many of those later ordered and paid for it.
+
+    "Later" means at a readable action time strictly after the session's first
+    click on the category.  Two aggregations: per (session, category) the first
+    click and last order and payment times, then per category the counts and
+    shares (null when no session clicked it).
+    """
+    per_session = (
+        _touches_with_time(actions)
+        .where(F.col("action_time").isNotNull())
+        .groupBy("session_id", "category_id")
+        .agg(
+            F.min(F.when(F.col("kind") == "click", F.col("action_time"))).alias("first_click"),
+            F.max(F.when(F.col("kind") == "order", F.col("action_time"))).alias("last_order"),
+            F.max(F.when(F.col("kind") == "pay", F.col("action_time"))).alias("last_pay"),
+        )
+        .where(F.col("first_click").isNotNull())
+    )
+    counts = per_session.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("clicked_sessions"),
+        F.count_if(F.coalesce(F.col("last_order") > F.col("first_click"), F.lit(False))).alias("ordered_sessions"),
+        F.count_if(F.coalesce(F.col("last_pay") > F.col("first_click"), F.lit(False))).alias("paid_sessions"),
+    )
+    return counts.select(
+        "category_id",
+        "clicked_sessions",
+        "ordered_sessions",
+        "paid_sessions",
+        (F.col("ordered_sessions") / F.col("clicked_sessions")).alias("order_share"),
+        (F.col("paid_sessions") / F.col("clicked_sessions")).alias("pay_share"),
+    )
+
+
+def category_events(actions: DataFrame) -> DataFrame:
+    """One ``(category_id, kind)`` row per click and per element of order and pay lists.
+
+    The three kinds are read independently from the same row in one pass: the
+    row's touches are concatenated into an array of structs and exploded, so
+    the scan is read once (no union of three scans).
+    """
+    return actions.select(F.inline(_touch_array()))
 
 
 def active_categories(actions: DataFrame) -> DataFrame:

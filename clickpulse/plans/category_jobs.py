@@ -132,3 +132,32 @@ SELECT category_id, CAST(rank AS INTEGER) AS rank, session_id, click_count FROM
   FROM (SELECT category_id, session_id, count(*) AS click_count FROM ({TOP_CATEGORY_CLICKS_SQL}) GROUP BY 1, 2)
 ) WHERE rank <= {TOP_K}
 """
+
+
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, sessions that clicked it and the share that later ordered and paid for it."""
+    return categories.category_conversion(typed_actions(spark, data_dir))
+
+
+CATEGORY_CONVERSION_SQL = f"""
+WITH na AS ({normalized_actions()}),
+t AS (
+  SELECT session_id, action_time, click_category_id AS category_id, 'click' AS kind FROM na
+  WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT session_id, action_time, unnest(order_category_ids), 'order' FROM na WHERE order_category_ids IS NOT NULL
+  UNION ALL SELECT session_id, action_time, unnest(pay_category_ids), 'pay' FROM na WHERE pay_category_ids IS NOT NULL
+),
+s AS (
+  SELECT session_id, category_id,
+         min(action_time) FILTER (WHERE kind = 'click') AS first_click,
+         max(action_time) FILTER (WHERE kind = 'order') AS last_order,
+         max(action_time) FILTER (WHERE kind = 'pay') AS last_pay
+  FROM t WHERE action_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT category_id, count(*) AS clicked_sessions,
+       count(*) FILTER (WHERE last_order > first_click) AS ordered_sessions,
+       count(*) FILTER (WHERE last_pay > first_click) AS paid_sessions,
+       (count(*) FILTER (WHERE last_order > first_click))::DOUBLE / count(*) AS order_share,
+       (count(*) FILTER (WHERE last_pay > first_click))::DOUBLE / count(*) AS pay_share
+FROM s WHERE first_click IS NOT NULL GROUP BY category_id
+"""

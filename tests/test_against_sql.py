@@ -82,6 +82,7 @@ CASES = [
     ("ad_stream_job", stream_jobs.ad_stream_job, stream_jobs.AD_STREAM_JOB_SQL),
     ("page_conversion_by_cohort", funnel_jobs.page_conversion_by_cohort, funnel_jobs.PAGE_CONVERSION_BY_COHORT_SQL),
     ("area_top_products_by_cohort", area_jobs.area_top_products_by_cohort, area_jobs.AREA_TOP_PRODUCTS_BY_COHORT_SQL),
+    ("category_conversion", category_jobs.category_conversion, category_jobs.CATEGORY_CONVERSION_SQL),
 ]
 
 
