@@ -361,7 +361,9 @@ def start_ad_stream_job(
             stored = tables.counts.read(before=version, dates=touched)
             kept, new_listed = blacklist_hour_batches(clicks, listed, stored, threshold)
             with _persisted(kept, new_listed):
-                kept.count()
+
+                def quarantine() -> None:
+                    tables.quarantine.write(reject_lines(batch), version)
 
                 def counts() -> None:
                     delta = ads.ad_user_click_counts(kept)
@@ -370,9 +372,8 @@ def start_ad_stream_job(
                 def blacklist() -> None:
                     tables.blacklist.write(listed.unionByName(new_listed.select("user_id", "listed_batch")), version)
 
-                def quarantine() -> None:
-                    tables.quarantine.write(reject_lines(batch), version)
-
-                _run_together(counts, blacklist, quarantine, *_update_ad_reports(tables, kept, version, touched))
+                # Rejects need only the batch: write them while the kept clicks are computed.
+                _run_together(quarantine, kept.count)
+                _run_together(counts, blacklist, *_update_ad_reports(tables, kept, version, touched))
 
     return _start(deduped, handle, checkpoint, trigger, "ad_stream_job")
