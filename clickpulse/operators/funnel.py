@@ -153,3 +153,63 @@ def packed_page_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame
         for step, a, b in flow_pairs(flow)
     ]
     return row.select(F.concat_ws("|", *entries).alias("convert_rate"))
+
+
+def session_flow_reach(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """Per session, how many leading steps of the flow it visits in order (``steps_reached``).
+
+    A session reaches step ``i`` when it has timed actions on pages
+    ``flow[0..i-1]`` at strictly increasing times.  The earliest match of each
+    step is found by one join-and-min per step, keyed by session, so no
+    session's pages are ever gathered into one array.
+    """
+    flow = [int(p) for p in flow]
+    timed = actions.where(F.col("action_time").isNotNull()).select("session_id", "page_id", "action_time")
+    current = timed.where(F.col("page_id") == F.lit(flow[0])).groupBy("session_id").agg(F.min("action_time").alias("t"))
+    reached = [current.select("session_id", F.lit(1).alias("step"))]
+    for step, page in enumerate(flow[1:], start=2):
+        current = (
+            timed.where(F.col("page_id") == F.lit(page))
+            .join(current.withColumnRenamed("t", "prev"), "session_id")
+            .where(F.col("action_time") > F.col("prev"))
+            .groupBy("session_id")
+            .agg(F.min("action_time").alias("t"))
+        )
+        reached.append(current.select("session_id", F.lit(step).alias("step")))
+    union = reached[0]
+    for part in reached[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("session_id").agg(F.max("step").alias("steps_reached"))
+
+
+def session_funnel_by_hour(sessions: DataFrame, actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """Per start date and hour, the sessions and the share of them reaching each flow step in order.
+
+    ``sessions`` are session summaries (for the start time); one row per
+    (date, hour, step).  Sessions without a readable start are not counted.
+    """
+    flow = [int(p) for p in flow]
+    reach = session_flow_reach(actions, flow)
+    per_session = (
+        sessions.where(F.col("start_time").isNotNull())
+        .select("session_id", F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour"))
+        .join(reach, "session_id", "left")
+    )
+    counts = per_session.groupBy("date", "hour").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[
+            F.count_if(F.coalesce(F.col("steps_reached") >= step, F.lit(False))).alias(f"reached_{step}")
+            for step in range(1, len(flow) + 1)
+        ],
+    )
+    pairs = ", ".join(f"{step}, cast({page} as bigint), `reached_{step}`" for step, page in enumerate(flow, start=1))
+    long = counts.selectExpr("date", "hour", "sessions", f"stack({len(flow)}, {pairs}) as (step, page_id, reached_sessions)")
+    return long.select(
+        "date",
+        "hour",
+        F.col("step").cast("int").alias("step"),
+        "page_id",
+        "sessions",
+        "reached_sessions",
+        (F.col("reached_sessions") / F.col("sessions")).alias("reached_share"),
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.operators import funnel
 from clickpulse.plans.action_jobs import typed_actions
 from clickpulse.plans.session_jobs import COHORT_ACTIONS_SQL, DEFAULT_TASK, task_cohort_actions
-from clickpulse.plans.sqltext import normalized_actions
+from clickpulse.operators.sessions import summarize_sessions
+from clickpulse.plans.sqltext import normalized_actions, session_summary
 
 # The target page flow of the conversion report.
 TARGET_FLOW = (1, 2, 3, 4, 5, 6, 7)
@@ -122,3 +123,39 @@ SELECT step, from_page, to_page, pair_count, CASE WHEN den > 0 THEN pair_count::
 
 
 PAGE_CONVERSION_BY_COHORT_SQL = _conversion_sql(COHORT_ACTIONS_SQL)
+
+
+def session_funnel_by_hour(spark: SparkSession, data_dir: str, flow=TARGET_FLOW) -> DataFrame:
+    """Per start hour, the share of sessions that visit the flow's pages in order up to each step."""
+    actions = typed_actions(spark, data_dir)
+    return funnel.session_funnel_by_hour(summarize_sessions(actions), actions, flow)
+
+
+def _session_funnel_sql(flow) -> str:
+    timed = f"SELECT session_id, page_id, action_time FROM ({normalized_actions()}) WHERE action_time IS NOT NULL"
+    ctes = [f"tm AS ({timed})", f"r1 AS (SELECT session_id, min(action_time) AS t FROM tm WHERE page_id = {flow[0]} GROUP BY 1)"]
+    for step, page in enumerate(flow[1:], start=2):
+        ctes.append(
+            f"r{step} AS (SELECT tm.session_id, min(tm.action_time) AS t FROM tm JOIN r{step - 1} p "
+            f"ON tm.session_id = p.session_id WHERE tm.page_id = {page} AND tm.action_time > p.t GROUP BY 1)"
+        )
+    reach = " UNION ALL ".join(f"SELECT session_id, {step} AS step FROM r{step}" for step in range(1, len(flow) + 1))
+    ctes.append(f"reach AS (SELECT session_id, max(step) AS steps FROM ({reach}) GROUP BY 1)")
+    ctes.append(
+        f"s AS (SELECT session_id, CAST(start_time AS DATE) AS date, CAST(hour(start_time) AS INTEGER) AS hour "
+        f"FROM ({session_summary(f'({normalized_actions()})')}) WHERE start_time IS NOT NULL)"
+    )
+    steps = ", ".join(f"({step}, {page})" for step, page in enumerate(flow, start=1))
+    return f"""
+WITH {', '.join(ctes)},
+j AS (SELECT s.date, s.hour, coalesce(r.steps, 0) AS steps FROM s LEFT JOIN reach r ON s.session_id = r.session_id),
+g AS (SELECT date, hour, count(*) AS sessions FROM j GROUP BY 1, 2)
+SELECT g.date, g.hour, CAST(f.step AS INTEGER) AS step, CAST(f.page AS BIGINT) AS page_id, g.sessions,
+       (SELECT count(*) FROM j WHERE j.date = g.date AND j.hour = g.hour AND j.steps >= f.step) AS reached_sessions,
+       (SELECT count(*) FROM j WHERE j.date = g.date AND j.hour = g.hour AND j.steps >= f.step)::DOUBLE / g.sessions
+           AS reached_share
+FROM g CROSS JOIN (VALUES {steps}) f(step, page)
+"""
+
+
+SESSION_FUNNEL_BY_HOUR_SQL = _session_funnel_sql(TARGET_FLOW)

@@ -83,6 +83,7 @@ CASES = [
     ("page_conversion_by_cohort", funnel_jobs.page_conversion_by_cohort, funnel_jobs.PAGE_CONVERSION_BY_COHORT_SQL),
     ("area_top_products_by_cohort", area_jobs.area_top_products_by_cohort, area_jobs.AREA_TOP_PRODUCTS_BY_COHORT_SQL),
     ("category_conversion", category_jobs.category_conversion, category_jobs.CATEGORY_CONVERSION_SQL),
+    ("session_funnel_by_hour", funnel_jobs.session_funnel_by_hour, funnel_jobs.SESSION_FUNNEL_BY_HOUR_SQL),
 ]
 
 

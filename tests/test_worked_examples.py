@@ -277,3 +277,27 @@ def test_published_view_answers_sql(spark, actions):
     publish_view(sessions.summarize_sessions(actions), "session_summary_view")
     got = spark.sql("select session_id from session_summary_view where step_length = 4 order by 1").collect()
     assert [r.session_id for r in got] == ["s1", "s2"]
+
+
+def test_session_flow_reach_matches_in_order_scan(spark):
+    rnd = random.Random(11)
+    flow = [1, 2, 3, 4]
+    rows, want = [], {}
+    # Made-up sessions: random pages, equal times, repeats and pages out of order.
+    for s in range(40):
+        pages = [(rnd.randint(0, 12), rnd.randint(1, 5)) for _ in range(rnd.randint(1, 12))]
+        for sec, page in pages:
+            rows.append(("2024-03-01", 1, f"s{s}", page, f"2024-03-01 9:00:{sec:02d}",
+                         None, None, None, None, None, None, None, 1))
+        # Greedy earliest match: step k needs its page strictly after step k-1's time.
+        reached, last = 0, -1
+        for page in flow:
+            times = [sec for sec, p in pages if p == page and sec > last]
+            if not times:
+                break
+            reached, last = reached + 1, min(times)
+        if reached:
+            want[f"s{s}"] = reached
+    actions = normalize_actions(spark.createDataFrame(rows, schemas.RAW_ACTIONS))
+    got = {r.session_id: r.steps_reached for r in funnel.session_flow_reach(actions, flow).collect()}
+    assert got == want
