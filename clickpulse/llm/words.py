@@ -7,6 +7,8 @@ splitting bytes and splitting characters give the same words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -136,3 +138,13 @@ def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
         own = words[offsets[i] : offsets[i + 1]]
         result[out[i]] = np.bitwise_xor.reduce(mix(own + np.arange(1, len(own) + 1, dtype=np.uint64)) * np.uint64(len(own) * 2 + 1))
     return mix(result), out
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with about ``most_bytes`` of text each; a longer text has a part of its own."""
+    _, offsets = text_bytes(batch.column(column))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
