@@ -21,6 +21,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
+def is_gap(data: np.ndarray) -> np.ndarray:
+    """ASCII bytes other than letters and digits."""
+    return (data < 128) & ((data | np.uint8(32)) - np.uint8(97) >= 26) & (data - np.uint8(48) >= 10)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -62,10 +67,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, lower: bool = False, between=is_space) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, and the n + 1 offsets of each text's words.
 
-    ``lower`` folds A-Z to a-z.  The batch is worked on in blocks cut between
+    ``between`` tells which bytes part words.  ``lower`` folds A-Z to a-z.  The batch is worked on in blocks cut between
     words, so memory stays near the block size however long a text is.
     """
     data, offsets = text_bytes(texts)
@@ -74,7 +79,7 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     while at < total:
         end = _cut(data, offsets, at, total)
         block = data[at:end]
-        space = is_space(block)
+        space = between(block)
         before = np.concatenate([[True], space[:-1]])
         edges = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, end)] - at
         before[edges] = True
@@ -116,6 +121,15 @@ def _cut(data: np.ndarray, offsets: np.ndarray, at: int, total: int) -> int:
     return beyond
 
 
+def hashed_pieces(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes between each edge and the next; memory grows with ``data``."""
+    up, down = _POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    sums = sums[edges]
+    return mix((sums[1:] - sums[:-1]) * down[edges[:-1]])
+
+
 def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` consecutive words within a text, and the texts' offsets.
 
