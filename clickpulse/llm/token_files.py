@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -30,14 +31,14 @@ from tokenizers import Tokenizer
 
 from clickpulse.llm.tables import read_documents
 from clickpulse.session import run_folder
-from clickpulse.llm.words import hashed_pieces, slices, text_bytes
+from clickpulse.llm.words import hashed_pieces, is_gap, slices, text_bytes
 
 END_ID = 0
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 1 << 16
 PACK_BYTES = 1 << 20
-CACHED_PIECES = 400_000
+CACHED_PIECES = 700_000
 
 PACKS = (
     "part int, pack int, first_token long, data binary, doc_ids array<long>, "
@@ -45,11 +46,17 @@ PACKS = (
 )
 
 
+# Punctuation at which a word ends; "'" may go on with it, and "|" stands inside special tokens.
+_ENDS_WORD = np.zeros(256, dtype=bool)
+_ENDS_WORD[list(b"!#$%&*+,-./:;?")] = True
+
+
 class Encoder:
     """Ids of a byte-level BPE tokenizer, with each distinct piece of text encoded once.
 
-    The tokenizer splits a text before a space that a visible character follows and
-    encodes each part by itself, so texts are cut there, and equal pieces share their ids.
+    The tokenizer splits a text before a space that a visible character follows, and
+    between a letter or digit and punctuation, and encodes each part by itself.  So
+    texts are cut there, and equal pieces share their ids.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -62,8 +69,10 @@ class Encoder:
         data, offsets = text_bytes(texts)
         after = np.append(data[1:], 0)
         # Letters from U+00C0 to U+00FF start with byte 0xC3; other characters beyond ASCII may be spaces.
-        cuts = np.flatnonzero((data == 32) & (((after > 32) & (after < 127)) | (after == 0xC3)))
-        edges = np.union1d(cuts, offsets)
+        spaces = (data == 32) & (((after > 32) & (after < 127)) | (after == 0xC3))
+        marks = _ENDS_WORD[data[1:]] & ~is_gap(data[:-1]) & (data[:-1] < 128)
+        spaces[1:] |= marks
+        edges = np.union1d(np.flatnonzero(spaces), offsets)
         hashes, first, piece = np.unique(hashed_pieces(data, edges), return_index=True, return_inverse=True)
         ids = self._ids(hashes.tolist(), data, edges[first], edges[first + 1])
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -86,6 +95,12 @@ class Encoder:
         return [self.known[h] for h in hashes]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(tokenizer_json)
+
+
 def train_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
     """A zstandard dictionary from SAMPLE_DOCUMENTS documents at most, of SAMPLE_CHARS characters each.
 
@@ -121,7 +136,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, trained = shared.value
-        encoder = Encoder(text)
+        encoder = shared_encoder(text)
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
         part, number, first = TaskContext.get().partitionId(), 0, 0
         ids, frames, counts = [], [], []
