@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
-from clickpulse.llm.tables import read_documents, stored
+from clickpulse.llm.tables import read_documents, stored, with_bounded_broadcast
 from clickpulse.llm.words import hashed_words, mix, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -124,7 +124,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, perc
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = placed.join(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), "node")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    members = texts.join(with_bounded_broadcast(stored(placed, "groups")), "node")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +197,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id."""
     found = near_duplicates(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = with_bounded_broadcast(stored(found, "copies"))
+    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
