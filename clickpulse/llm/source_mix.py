@@ -65,7 +65,7 @@ def time_of_demand(part: Column, trend: Column) -> Column:
     return F.coalesce(2 * part / F.nullif(rest + F.sqrt(rest * rest + 4 * trend * part), F.lit(0.0)), F.lit(0.0))
 
 
-def mix_sources(
+def _scheduled(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
     trends: Sequence[float] = TRENDS,
@@ -73,18 +73,7 @@ def mix_sources(
     most_repeats: float = MOST_REPEATS,
     seed: int = 17,
 ) -> DataFrame:
-    """``docs`` with size, source_size, target, taken and positions, sorted by first position.
-
-    ``weights`` and ``trends`` go to the sources in code-point order, null last, and
-    repeat.  ``positions`` holds one training position for each time the document is
-    taken; it is empty for documents left out, which come last.  A source's taken
-    words differ from its target by half a document at most.  A null text has no
-    words.  Equal rows are documents of their own.  Columns of ``docs`` with these
-    names are replaced.
-
-    Running sums go over hash buckets of each source, so a source with a large part
-    of all rows is spread over many tasks.
-    """
+    """The result of :func:`mix_sources`, in no order."""
     docs = docs.drop("source_size", "target", "taken", "positions")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = docs.withColumns(
@@ -114,13 +103,29 @@ def mix_sources(
         .withColumn("positions", positions)
         .withColumn("taken", F.col("size") * F.size("positions"))
         .select(*[F.col(f"`{c}`") for c in docs.columns if c != "size"], "size", "source_size", "target", "taken", "positions")
-        .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
     )
 
 
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with size, source_size, target, taken and positions, sorted by first position.
+
+    Options are ``weights``, ``trends``, ``share``, ``most_repeats`` and ``seed``.
+    ``weights`` and ``trends`` go to the sources in code-point order, null last, and
+    repeat.  ``positions`` holds one training position for each time the document is
+    taken; it is empty for documents left out, which come last.  A source's taken
+    words differ from its target by half a document at most.  A null text has no
+    words.  Equal rows are documents of their own.  Columns of ``docs`` with these
+    names are replaced.
+
+    Running sums go over hash buckets of each source, so a source with a large part
+    of all rows is spread over many tasks.
+    """
+    return _scheduled(docs, **options).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
+
+
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, in training order."""
-    mixed = mix_sources(docs, **options).withColumn("_position", F.explode("positions"))
+    mixed = _scheduled(docs, **options).withColumn("_position", F.explode("positions"))
     return mixed.orderBy("_position").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
