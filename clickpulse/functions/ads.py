@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A valid message is five fields of decimal digits separated by single spaces.
-VALID_LINE = r"^[0-9]+ [0-9]+ [0-9]+ [0-9]+ [0-9]+$"
+VALID_LINE = r"^[0-9]+ [0-9]+ [0-9]+ [0-9]+ [0-9]+\z"
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 
 

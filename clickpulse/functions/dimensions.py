@@ -27,8 +27,11 @@ def product_status(extend_info: Column) -> Column:
     Broken JSON, a missing key, other values, empty text and null all read as
     third party.
     """
-    status = F.get_json_object(extend_info, "$.product_status")
-    return F.when(status == F.lit("1"), F.lit(SELF_OPERATED)).otherwise(F.lit(THIRD_PARTY))
+    # Within brackets, text behind the object breaks the JSON or becomes a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), extend_info, F.lit("]")))
+    status = F.try_variant_get(parsed, "$[0].product_status", "string")
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when((status == F.lit("1")) & alone, F.lit(SELF_OPERATED)).otherwise(F.lit(THIRD_PARTY))
 
 
 def with_product_status(products: DataFrame) -> DataFrame:

@@ -20,8 +20,12 @@ PROVINCE_GROUP = ("date", "province")
 
 
 def delivered_once(messages: DataFrame) -> DataFrame:
-    """One row per message ``(msg_partition, msg_offset)``; repeated deliveries are identical copies."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    """One row per message ``(msg_partition, msg_offset)``.
+
+    Repeated deliveries are identical copies, so whole rows are compared, which Spark
+    does by hashing instead of sorting.
+    """
+    return messages.distinct()
 
 
 def parse_ad_clicks(messages: DataFrame) -> DataFrame:

@@ -182,11 +182,11 @@ def start_blacklist_filtered_stream(
     stream = parse_lines(delivered_once_stream(messages))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         blacklist = spark.read.schema(schemas.AD_BLACKLIST).parquet(blacklist_path)
         kept = ads.drop_blacklisted_clicks(batch, blacklist)
         with _persisted(kept):
+            if kept.isEmpty():
+                return
             if show:
                 kept.show(truncate=False)
             tables.filtered.write(kept, _version(batch_id))
@@ -211,9 +211,10 @@ def start_user_ad_counts_stream(
     stream = parse_lines(delivered_once_stream(messages))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _merge_add_version(tables.counts, ads.ad_user_click_counts(batch), ads.USER_AD_KEY, _version(batch_id))
+        with _persisted(batch):
+            if not batch.isEmpty():
+                counts = ads.ad_user_click_counts(batch)
+                _merge_add_version(tables.counts, counts, ads.USER_AD_KEY, _version(batch_id))
 
     return _start(stream, handle, checkpoint, trigger, "ad_user_click_counts_stream")
 

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from clickpulse import schemas
 
-# How far bus partitions may lag one another before a repeated delivery is no
-# longer recognised; messages later than this behind the newest are dropped by
-# the de-duplication state, so it is generous.
-DEDUP_DELAY = "6 hours"
-
 
 def read_ad_stream(
     spark: SparkSession,
@@ -57,6 +52,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
-def delivered_once_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a message (same partition and offset) with bounded state."""
-    return messages.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(["msg_partition", "msg_offset"])
+def delivered_once_stream(messages: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a message (same partition and offset), however late they come.
+
+    There is no watermark, so no message is lost, even if a bus partition lags by
+    days.  The state keeps the two numbers of every message's key; in production set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps
+    them on disk.
+    """
+    return messages.dropDuplicates(["msg_partition", "msg_offset"])

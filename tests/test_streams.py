@@ -172,3 +172,38 @@ def test_watermarked_trend_drops_only_late_clicks(spark):
     got = as_bag(ad_streams.appended_versions(tables.closed_minutes).select("hour", "minute", "click_count").collect())
     assert ("07", "00", 1) in got and ("07", "30", 1) in got and ("09", "00", 1) in got
     assert [g for g in got if g[:2] == ("07", "00")] == [("07", "00", 1)]
+
+
+def test_messages_far_behind_and_repeated_late_are_counted_once(spark):
+    # Made-up messages: the second file is 12 hours behind, the third repeats one of the first file.
+    hour = lambda h: dt.datetime(2020, 10, 27, h, 0, 1, tzinfo=UTC)
+    batches = [
+        [(0, 0, hour(20), "1603828800000 1 1 7 3"), (1, 0, hour(20), "1603828801000 1 1 8 3")],
+        [(0, 1, hour(8), "1603785600000 1 1 9 3")],
+        [(0, 0, hour(20), "1603828800000 1 1 7 3"), (1, 1, hour(9), "1603789200000 1 1 9 4")],
+    ]
+    root = tempfile.mkdtemp(prefix="late-")
+    _write_batches(spark, f"{root}/messages", batches)
+    tables = ad_streams.AdTables(spark, f"{root}/tables")
+    q = ad_streams.start_ad_report_stream(_source(spark, f"{root}/messages"), tables, f"{root}/checkpoint", DRAIN)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sorted((r.ad_id, r.click_count) for r in tables.ad_stat.read().collect()) == [(3, 3), (4, 1)]
+
+
+def test_a_line_break_behind_a_message_is_rejected(spark):
+    rows = [(0, 0, BATCHES[0][0][2], "1603782000000 1 1 7 3\n"), (1, 0, BATCHES[0][0][2], "1603782000000 1 1 7 3")]
+    messages = spark.createDataFrame(rows, schemas.AD_CLICK_LOG)
+    assert [r.msg_offset for r in ads.parse_ad_clicks(messages).collect()] == [1]
+    assert [r.msg_offset for r in ads.ad_click_rejects(messages).collect()] == [0]
+
+
+def test_merges_of_stored_tables(spark):
+    key, group = ["date", "ad_id"], ["date"]
+    table = lambda rows: spark.createDataFrame(rows, "date string, ad_id long, click_count long")
+    old = table([("d1", 1, 5), ("d1", 2, 4), ("d1", 3, 3), ("d2", 1, 9)])
+    new = table([("d1", 2, 7), ("d3", 1, 1)])
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(ads.merge_overwrite(old, new, key)) == [("d1", 1, 5), ("d1", 2, 7), ("d1", 3, 3), ("d2", 1, 9), ("d3", 1, 1)]
+    # Day d1 shrinks from three ads to one.
+    assert rows(ads.replace_groups(old, new, group)) == [("d1", 2, 7), ("d2", 1, 9), ("d3", 1, 1)]
