@@ -23,42 +23,49 @@ def flow_pairs(flow: Sequence[int]) -> list[tuple[int, int, int]]:
 CHUNK_SECONDS = 600
 
 
-def page_transitions(actions: DataFrame) -> DataFrame:
-    """Each timed action's page paired with the next timed page of its session.
-
-    Rows are ordered by time, then page id; untimed rows are left out.  To keep
-    a hot session from landing in a single task, rows are windowed per
-    (session, 10-minute chunk): ``lead`` pairs rows inside a chunk, and each
-    chunk's last row is paired with the first row of the session's next chunk,
-    found by a window over one summary row per chunk.  The result is exactly
-    the per-session ``lead`` over the whole session.
+def action_walk(actions: DataFrame) -> DataFrame:
+    """Each timed action with the next one of its session: ``next_page``, ``next_time`` and ``enters``.
+
+    Rows are ordered by time, then page id; rows without a time or a session are left
+    out.  ``enters`` marks a session's first row; its last has a null ``next_time``.
+    To keep a hot session from landing in a single task, rows are ordered per (session,
+    10-minute chunk).  Only the first and last row of each chunk are then ordered per
+    session, which joins the chunks.  Both parts read the same shuffled rows.
     """
-    keyed = actions.where(F.col("action_time").isNotNull()).select(
+    keyed = actions.where(F.col("action_time").isNotNull() & F.col("session_id").isNotNull()).select(
         "session_id",
         "page_id",
         "action_time",
         F.floor(F.unix_seconds("action_time") / CHUNK_SECONDS).alias("chunk"),
     )
     in_chunk = Window.partitionBy("session_id", "chunk").orderBy("action_time", "page_id")
-    paired = keyed.select(
-        "session_id", "chunk", F.col("page_id").alias("from_page"), F.lead("page_id").over(in_chunk).alias("to_page")
-    )
-    inside = paired.where(F.col("to_page").isNotNull()).select("session_id", "from_page", "to_page")
-    firsts = keyed.groupBy("session_id", "chunk").agg(
-        F.min(F.struct("action_time", "page_id")).getField("page_id").alias("first_page")
+    placed = keyed.withColumns(
+        {
+            "next_page": F.lead("page_id").over(in_chunk),
+            "next_time": F.lead("action_time").over(in_chunk),
+            "place": F.row_number().over(in_chunk),
+        }
     )
-    following = firsts.select(
+    columns = ["session_id", "page_id", "action_time", "next_page", "next_time", "enters"]
+    inner = placed.where("place > 1 and next_time is not null").withColumn("enters", F.lit(False))
+    in_session = Window.partitionBy("session_id").orderBy("chunk", "place")
+    ends = F.col("next_time").isNull()
+    edges = placed.where("place = 1 or next_time is null").select(
         "session_id",
-        "chunk",
-        F.lead("first_page").over(Window.partitionBy("session_id").orderBy("chunk")).alias("to_page"),
-    ).where(F.col("to_page").isNotNull())
-    across = (
-        paired.where(F.col("to_page").isNull())
-        .drop("to_page")
-        .join(following, ["session_id", "chunk"], "inner")
-        .select("session_id", "from_page", "to_page")
+        "page_id",
+        "action_time",
+        F.when(ends, F.lead("page_id").over(in_session)).otherwise(F.col("next_page")).alias("next_page"),
+        F.when(ends, F.lead("action_time").over(in_session)).otherwise(F.col("next_time")).alias("next_time"),
+        (F.row_number().over(in_session) == 1).alias("enters"),
+    )
+    return inner.select(columns).unionByName(edges)
+
+
+def page_transitions(actions: DataFrame) -> DataFrame:
+    """Each timed action's page paired with the next timed page of its session."""
+    return action_walk(actions).where("next_page is not null").select(
+        "session_id", F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page")
     )
-    return inside.unionByName(across)
 
 
 def _is_pair(a: int, b: int, from_col: str = "from_page", to_col: str = "to_page") -> Column:
@@ -159,27 +166,26 @@ def session_flow_reach(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """Per session, how many leading steps of the flow it visits in order (``steps_reached``).
 
     A session reaches step ``i`` when it has timed actions on pages
-    ``flow[0..i-1]`` at strictly increasing times.  The earliest match of each
-    step is found by one join-and-min per step, keyed by session, so no
-    session's pages are ever gathered into one array.
+    ``flow[0..i-1]`` at strictly increasing times.  Only actions on the flow's pages are
+    shuffled, once, by session; the earliest match of each step is then a minimum over
+    the session.
     """
     flow = [int(p) for p in flow]
-    timed = actions.where(F.col("action_time").isNotNull()).select("session_id", "page_id", "action_time")
-    current = timed.where(F.col("page_id") == F.lit(flow[0])).groupBy("session_id").agg(F.min("action_time").alias("t"))
-    reached = [current.select("session_id", F.lit(1).alias("step"))]
-    for step, page in enumerate(flow[1:], start=2):
-        current = (
-            timed.where(F.col("page_id") == F.lit(page))
-            .join(current.withColumnRenamed("t", "prev"), "session_id")
-            .where(F.col("action_time") > F.col("prev"))
-            .groupBy("session_id")
-            .agg(F.min("action_time").alias("t"))
+    session = Window.partitionBy("session_id")
+    matched = (
+        actions.where(F.col("action_time").isNotNull() & F.col("page_id").isin(flow))
+        .groupBy("session_id", "page_id", "action_time")
+        .agg(F.lit(0).alias("steps_reached"))
+        .withColumn("since", F.lit(None).cast("timestamp"))
+    )
+    for step, page in enumerate(flow):
+        later = F.col("page_id") == F.lit(page)
+        if step:
+            later &= F.col("action_time") > F.col("since")
+        matched = matched.withColumn("since", F.min(F.when(later, F.col("action_time"))).over(session)).withColumn(
+            "steps_reached", F.col("steps_reached") + F.col("since").isNotNull().cast("int")
         )
-        reached.append(current.select("session_id", F.lit(step).alias("step")))
-    union = reached[0]
-    for part in reached[1:]:
-        union = union.unionByName(part)
-    return union.groupBy("session_id").agg(F.max("step").alias("steps_reached"))
+    return matched.groupBy("session_id").agg(F.max("steps_reached").alias("steps_reached"))
 
 
 def session_funnel_by_hour(sessions: DataFrame, actions: DataFrame, flow: Sequence[int]) -> DataFrame:

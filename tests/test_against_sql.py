@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpulse.plans import action_jobs, ad_jobs, area_jobs, category_jobs, funnel_jobs, session_jobs, stream_jobs
+from clickpulse.plans import action_jobs, ad_jobs, area_jobs, behaviour_jobs, category_jobs, funnel_jobs, session_jobs, stream_jobs
 from tests.conftest import as_bag, duck
 
 CASES = [
@@ -84,6 +84,12 @@ CASES = [
     ("area_top_products_by_cohort", area_jobs.area_top_products_by_cohort, area_jobs.AREA_TOP_PRODUCTS_BY_COHORT_SQL),
     ("category_conversion", category_jobs.category_conversion, category_jobs.CATEGORY_CONVERSION_SQL),
     ("session_funnel_by_hour", funnel_jobs.session_funnel_by_hour, funnel_jobs.SESSION_FUNNEL_BY_HOUR_SQL),
+    ("page_engagement", behaviour_jobs.page_engagement, behaviour_jobs.PAGE_ENGAGEMENT_SQL),
+    ("search_term_results", behaviour_jobs.search_term_results, behaviour_jobs.SEARCH_TERM_RESULTS_SQL),
+    ("cohort_retention_by_week", behaviour_jobs.cohort_retention_by_week, behaviour_jobs.COHORT_RETENTION_BY_WEEK_SQL),
+    ("also_bought_products", behaviour_jobs.also_bought_products, behaviour_jobs.ALSO_BOUGHT_PRODUCTS_SQL),
+    ("action_log_audit", behaviour_jobs.action_log_audit, behaviour_jobs.ACTION_LOG_AUDIT_SQL),
+    ("ad_payment_attribution", behaviour_jobs.ad_payment_attribution, behaviour_jobs.AD_PAYMENT_ATTRIBUTION_SQL),
 ]
 
 

@@ -44,3 +44,16 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf_small):
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString()
         assert "WindowGroupLimit" in final
+
+
+def test_page_transitions_read_the_log_once(spark, sf_small):
+    df = funnel_jobs.page_transitions(spark, sf_small)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
+
+
+def test_session_funnel_reads_the_log_twice(spark, sf_small):
+    df = funnel_jobs.session_funnel_by_hour(spark, sf_small)
+    df.collect()
+    assert _plan(df).split("Initial Plan")[0].count("FileScan") <= 2
