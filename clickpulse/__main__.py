@@ -5,8 +5,12 @@ Commands:
 * ``run JOB --data DIR [--out PATH]`` runs one batch job of ``clickpulse.plans``
   (for example ``top_categories`` or ``area_top_products``) and shows or writes
   its rows.
-* ``session-analysis --data DIR --start-date D --end-date D [filters]`` runs all
-  five session reports of one task under one task id.
+* ``session-analysis --data DIR --reports DIR --start-date D --end-date D [filters]``
+  appends all five session reports of one task, under one task id, to the report tables
+  in the ``--reports`` folder; with ``--weekly`` it stores the log as a typed table and
+  appends every report for each seven days of the task.
+* ``report JOB --data DIR --reports DIR`` appends one report, for example
+  ``page_convert_report`` or ``area_top3_report``.
 * ``ad-stream --state DIR (--kafka-servers S --topic T | --messages PATH)``
   starts the ad-click stream job with its 5-second trigger (``--once`` drains
   what is there and stops); ``--data`` seeds the blacklist and stored counts.
@@ -20,15 +24,23 @@ import sys
 from pyspark.sql import functions as F
 
 from clickpulse.params import TaskParams
-from clickpulse.plans import action_jobs, ad_jobs, area_jobs, category_jobs, funnel_jobs, session_jobs
-from clickpulse.plans.report_jobs import run_session_analysis
+from clickpulse.plans import (
+    action_jobs,
+    ad_jobs,
+    area_jobs,
+    behaviour_jobs,
+    category_jobs,
+    funnel_jobs,
+    report_jobs,
+    session_jobs,
+)
 from clickpulse.session import build_session
 
-JOB_MODULES = (action_jobs, session_jobs, category_jobs, funnel_jobs, area_jobs, ad_jobs)
+JOB_MODULES = (action_jobs, session_jobs, category_jobs, funnel_jobs, area_jobs, ad_jobs, behaviour_jobs)
 
 
-def _find_job(name: str):
-    for module in JOB_MODULES:
+def _find_job(name: str, modules=JOB_MODULES):
+    for module in modules:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
             return job
@@ -47,6 +59,16 @@ def _run_job(spark, args) -> None:
         df.show(args.show, truncate=False)
 
 
+def _report_tables(spark, args) -> report_jobs.ReportTables:
+    return report_jobs.ReportTables(spark, args.reports, {"url": args.jdbc_url} if args.jdbc_url else None)
+
+
+def _report(spark, args) -> None:
+    if not args.job.endswith("_report"):
+        raise SystemExit(f"{args.job!r} is no report")
+    _find_job(args.job, (report_jobs,))(spark, args.data, tables=_report_tables(spark, args)).show(truncate=False)
+
+
 def _session_analysis(spark, args) -> None:
     task = TaskParams(
         start_date=args.start_date,
@@ -59,7 +81,11 @@ def _session_analysis(spark, args) -> None:
         keywords=_list(args.keywords),
         category_ids=_list(args.category_ids, int),
     )
-    run_session_analysis(spark, args.data, task, args.sample_size, args.seed).show(truncate=False)
+    tables = _report_tables(spark, args)
+    if args.weekly:
+        report_jobs.weekly_task_history(spark, args.data, task, tables).show(truncate=False)
+    else:
+        report_jobs.run_session_analysis(spark, args.data, task, args.sample_size, args.seed, tables).show(truncate=False)
 
 
 def _ad_stream(spark, args) -> None:
@@ -100,9 +126,17 @@ def main(argv: list[str] | None = None) -> None:
     sa.add_argument("--end-age", type=int)
     for name in ("professionals", "cities", "sex", "keywords", "category-ids"):
         sa.add_argument(f"--{name}", help="comma list")
+    sa.add_argument("--weekly", action="store_true", help="run every report for each seven days of the task")
     sa.add_argument("--sample-size", type=int, default=session_jobs.SAMPLE_SIZE)
     sa.add_argument("--seed", type=int, default=session_jobs.SAMPLE_SEED)
 
+    rp = sub.add_parser("report", help="append one report to its table")
+    rp.add_argument("job")
+    rp.add_argument("--data", required=True)
+    for command in (sa, rp):
+        command.add_argument("--reports", required=True, help="folder of the report tables")
+        command.add_argument("--jdbc-url", help="database that the rows are also appended to")
+
     st = sub.add_parser("ad-stream", help="run the ad-click stream job")
     st.add_argument("--state", required=True, help="shared folder for state tables and checkpoint")
     st.add_argument("--data", help="folder with ad_blacklist and ad_user_click_count to start from")
@@ -114,7 +148,8 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = build_session()
-    {"run": _run_job, "session-analysis": _session_analysis, "ad-stream": _ad_stream}[args.command](spark, args)
+    commands = {"run": _run_job, "report": _report, "session-analysis": _session_analysis, "ad-stream": _ad_stream}
+    commands[args.command](spark, args)
 
 
 if __name__ == "__main__":

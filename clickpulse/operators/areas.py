@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.dimensions import city_label, with_area_level, with_product_status
 from clickpulse.functions.text import group_concat_distinct
-from clickpulse.session import broadcast_if_small
-
-# The city list is a small dimension; it is broadcast only up to this size.
-MAX_BROADCAST_CITIES = 100_000
-# Product dimension rows broadcast at most; beyond this the join shuffles.
-MAX_BROADCAST_PRODUCTS = 2_000_000
 
 
 def clicks_with_area(actions: DataFrame, cities: DataFrame) -> DataFrame:
@@ -20,7 +14,7 @@ def clicks_with_area(actions: DataFrame, cities: DataFrame) -> DataFrame:
     clicks = actions.where(F.col("click_product_id").isNotNull()).select(
         "city_id", F.col("click_product_id").alias("product_id")
     )
-    dim = broadcast_if_small(cities.select("city_id", "city_name", "area"), MAX_BROADCAST_CITIES)
+    dim = cities.select("city_id", "city_name", "area")
     return clicks.join(dim, "city_id", "inner").select("city_id", "city_name", "area", "product_id")
 
 
@@ -41,7 +35,7 @@ def area_city_labels(clicks: DataFrame) -> DataFrame:
 
 def product_clicks_with_info(counts: DataFrame, products: DataFrame) -> DataFrame:
     """Per-area product counts with name and status; unknown products are dropped."""
-    info = broadcast_if_small(with_product_status(products), MAX_BROADCAST_PRODUCTS)
+    info = with_product_status(products)
     return counts.join(info, "product_id", "inner").select(
         "area", "product_id", "click_count", "city_infos", "product_name", "product_status"
     )

@@ -21,7 +21,13 @@ from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Drop whatever is at ``path`` and write ``df`` there (static overwrite of all partitions)."""
+    """Drop whatever is at ``path`` and write ``df`` there (static overwrite of all partitions).
+
+    Rows are first brought together by partition, so each one gets few, large files; a
+    large partition is still written by many tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,9 +44,10 @@ def append_report(df: DataFrame, path: str, task_id: str, jdbc: dict[str, str] |
     """
     tagged = df.select(F.lit(task_id).alias("task_id"), *df.columns)
     tagged.write.mode("append").parquet(path)
+    written = read_report(df.sparkSession, path, task_id, tagged.schema)
     if jdbc:
-        tagged.write.format("jdbc").options(**jdbc).mode("append").save()
-    return read_report(df.sparkSession, path, task_id, tagged.schema)
+        written.write.format("jdbc").options(**jdbc).mode("append").save()
+    return written
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

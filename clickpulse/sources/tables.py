@@ -72,3 +72,18 @@ def scan_actions(
     only its in-range rows, and repeated deliveries are all kept.
     """
     return read_raw_actions(spark, data_dir).where(log_date_between(start_date, end_date))
+
+
+def read_stored_actions(
+    spark: SparkSession, path: str, start_date: dt.date | None = None, end_date: dt.date | None = None
+) -> DataFrame:
+    """Typed actions from a table that ``ingest_user_actions_to`` wrote, optionally of some log dates only.
+
+    The table is partitioned by date, so other dates are not read.
+    """
+    stored = spark.read.schema(schemas.ACTIONS).parquet(path).select(*schemas.ACTIONS.fieldNames())
+    if start_date is not None:
+        stored = stored.where(F.col("date") >= F.lit(start_date))
+    if end_date is not None:
+        stored = stored.where(F.col("date") <= F.lit(end_date))
+    return stored
