@@ -185,7 +185,8 @@ def session_flow_reach(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
         matched = matched.withColumn("since", F.min(F.when(later, F.col("action_time"))).over(session)).withColumn(
             "steps_reached", F.col("steps_reached") + F.col("since").isNotNull().cast("int")
         )
-    return matched.groupBy("session_id").agg(F.max("steps_reached").alias("steps_reached"))
+    reached = matched.groupBy("session_id").agg(F.max("steps_reached").alias("steps_reached"))
+    return reached.where("steps_reached > 0")
 
 
 def session_funnel_by_hour(sessions: DataFrame, actions: DataFrame, flow: Sequence[int]) -> DataFrame:
