@@ -110,7 +110,8 @@ def _finder(shared: Broadcast):
             parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]))
             yield pa.array([found for part in parts for found in shared.value.leaks(part.column(0))], kind)
 
-    return F.arrow_udf(leaks, LEAK)
+    # Marked so that the planner never searches the texts a second time to filter on the result.
+    return F.arrow_udf(leaks, LEAK).asNondeterministic()
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
