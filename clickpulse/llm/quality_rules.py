@@ -6,6 +6,8 @@ the JVM and nothing is shuffled.
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ STOP_WORDS = (
 
 # Measure, least and greatest accepted value, and the number of words from which the rule applies.
 RULES = (
-    ("n_words", 10, 1_000_000, 0),
+    ("n_words", 10, inf, 0),
     ("mean_word_length", 2.0, 15.0, 10),
     ("symbol_ratio", 0.0, 0.3, 10),
     ("stop_word_ratio", 0.01, 1.0, 100),
@@ -127,10 +129,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "quality")
     quality = F.col("quality")
     failed = quality["failed"]
+    too_short = quality["n_words"] < 10
     return judged.select(
         "doc_id",
         *[quality[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-        (F.array_contains(failed, "n_words") | F.array_contains(failed, "repeat_word_ratio")).alias("base_failed"),
+        (too_short | (100 * quality["n_repeat_words"] > 20 * quality["n_words"])).alias("base_failed"),
         (F.size(failed) == 0).alias("kept"),
         F.array_join(failed, ",").alias("failed_rules"),
     )

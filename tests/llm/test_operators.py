@@ -177,6 +177,20 @@ def test_quality_counts(spark):
     assert third.n_repeat_words == 28_000
 
 
+def test_length_alone_never_fails_a_document(spark, tmp_path, monkeypatch):
+    # The text stands for its number of words; measuring a real text of this length takes a minute.
+    def measured(text):
+        n = text.cast("long")
+        words = F.struct(n.alias("n_words"), (n * 5).alias("word_chars"), n.alias("n_stop_words"), F.lit(0).cast("long").alias("n_repeat_words"))
+        return F.struct(words.alias("words"), F.struct(F.lit(1).alias("n"), F.lit(1).alias("distinct")).alias("lines"), F.lit(0).alias("n_symbols"))
+
+    monkeypatch.setattr(quality_rules, "measures", measured)
+    made = spark.createDataFrame([(1, "1000001"), (2, "9"), (3, "10")], "doc_id long, text string")
+    made.write.parquet(str(tmp_path / "documents.parquet"))
+    found = quality_rules.quality_report(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {1: (False, True), 2: (True, False), 3: (False, True)}
+
+
 def test_language_is_learned_from_labels(spark):
     rng = random.Random(2)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
