@@ -63,7 +63,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, number of distinct shingles, the set's digest and its band keys (null without words)."""
+    """_row, doc_id, number of distinct shingles, the set's digest and its band keys (null without words)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,16 +73,17 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                 keys = iter(band_keys(full)) if full else iter(())
                 yield pa.RecordBatch.from_arrays(
                     [
+                        part.column("_row"),
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                         pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "digest", "bands"],
+                    ["_row", "doc_id", "n_shingles", "digest", "bands"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, digest binary, bands array<long>"
+    return docs.select("_row", F.col("doc_id").cast("long"), "text").mapInArrow(
+        rows, "_row long, doc_id long, n_shingles long, digest binary, bands array<long>"
     )
 
 
@@ -117,14 +118,14 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tup
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of the same group (node, component) whose sets are similar.
+    """Links (a, b) between rows of the same group (node, component) whose sets are similar.
 
     Groups of more than BLOCK documents are cut into blocks, and every two blocks meet
     in a task of their own.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = docs.select(F.col("_row").alias("node"), "text")
     members = texts.join(with_bounded_broadcast(stored(placed, "groups")), "node")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,49 +157,63 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, perc
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, written once so that all later steps see the same numbers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
 
-    Words are runs of characters other than ASCII white space, with A-Z folded; a text
-    with fewer than ``shingle_words`` words is one shingle.  Two documents are linked
-    if their sets share ``percent`` of their union.  ``component_id`` is the smallest
-    doc_id that links lead to, and ``kept`` says that it is the row's own.  Null, empty
-    and blank texts are linked with nothing.  Rows that repeat a doc_id are compared as
-    one document with several texts.  Rows with a null doc_id are not compared: they
-    have a null component_id and are kept.
-    """
-    docs = docs.select("doc_id", "text")
+
+def _judged(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """_row, doc_id, n_shingles, component_id and kept for every row of numbered ``docs``."""
     drawn = stored(sketch(docs, shingle_words), "sketches")
-    firsts = drawn.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies")
+    # The smallest doc_id comes first, then the first row with it; null ids come last.
+    best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    firsts = drawn.where("digest is not null").groupBy("digest").agg(
+        F.min(best).alias("best"), F.min_by("bands", "_row").alias("bands"), F.count("*").alias("copies")
     )
-    firsts = stored(firsts, "texts")
+    firsts = stored(firsts.withColumn("node", F.col("best._row")), "texts")
     keys = firsts.select("node", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("most")).where("most > hub")
     near = keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(near)
     links = confirmed_links(docs, groups, shingle_words, percent)
     components = connected_components(links)
-    moved = (
-        firsts.join(components, "node", "left")
-        .select("digest", F.coalesce("component", "node").alias("first_id"), "copies", "node")
-        .where("copies > 1 or first_id < node")
-        .select("digest", "first_id")
+    linked = firsts.select("node", "best").join(components, "node")
+    tops = linked.groupBy("component").agg(F.min("best").alias("top"))
+    top_of = linked.join(tops, "component").select("node", "top")
+    shared = (
+        firsts.join(top_of, "node", "left")
+        .where("copies > 1 or top is not null")
+        .select("digest", F.coalesce("top", "best").alias("top"))
     )
-    component = F.coalesce("first_id", "doc_id")
-    return drawn.join(moved, "digest", "left").select(
+    return drawn.join(shared, "digest", "left").select(
+        "_row",
         "doc_id",
         "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
-        (F.col("doc_id").isNull() | (component == F.col("doc_id"))).alias("kept"),
+        F.when(F.col("top").isNull(), F.col("doc_id")).otherwise(F.col("top.doc_id")).alias("component_id"),
+        (F.col("top").isNull() | (F.col("top._row") == F.col("_row"))).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id."""
-    found = near_duplicates(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every row of ``docs``.
+
+    Words are runs of characters other than ASCII white space, with A-Z folded; a text
+    with fewer than ``shingle_words`` words is one shingle.  Two rows are linked
+    if their sets share ``percent`` of their union.  ``component_id`` is the smallest
+    doc_id that links lead to, and ``kept`` is true for exactly one row of each group,
+    one with that id.  Null, empty and blank texts are linked with nothing.  Each row is
+    compared by its own text, also where rows repeat a doc_id or have none; a group
+    without any doc_id has a null component_id.
+    """
+    return _judged(_numbered(docs.select("doc_id", "text")), shingle_words, percent).drop("_row")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, one with the smallest doc_id."""
+    numbered = _numbered(docs)
+    found = _judged(numbered, shingle_words, percent).where(~F.col("kept")).select("_row")
     copies = with_bounded_broadcast(stored(found, "copies"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return numbered.join(copies, "_row", "left_anti").drop("_row")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
