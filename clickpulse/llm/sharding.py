@@ -19,7 +19,7 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.tables import read_documents, small_table
+from clickpulse.llm.tables import read_documents, small_table, stored, with_bounded_broadcast
 
 SHARDS = 40
 POINTS_PER_SHARD = 64
@@ -72,12 +72,14 @@ def assign_shards(
     docs: DataFrame,
     shards: int = SHARDS,
     keys: tuple[str, ...] = ("doc_id", "text"),
+    ties: tuple[str, ...] = (),
     points_per_shard: int = POINTS_PER_SHARD,
     slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
     """``docs`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, 2 ... within the shard).
 
-    A row's place on the ring comes from ``keys``; nulls count as a value.  Rows
+    A row's place on the ring comes from ``keys``; nulls count as a value.  ``ties``
+    are further columns that order rows with equal keys.  Rows
     that repeat an id are spread by their text, and equal rows get slots of their
     own.  Columns of ``docs`` named shard or slot are replaced.  An empty table
     gives an empty result.  ``docs`` is read twice and must give the same rows.
@@ -90,7 +92,7 @@ def assign_shards(
     plan = small_table(
         docs.sparkSession, pieces, "slice: int, lo: bigint, hi: bigint, shard: int, first: bigint"
     ).select(F.struct("*").alias("_piece"))
-    order = Window.partitionBy("_slice").orderBy("_place", *keys)
+    order = Window.partitionBy("_slice").orderBy("_place", *keys, *ties)
     ranked = (
         docs.withColumns({"_slice": part, "_place": place}).withColumn("_rank", F.row_number().over(order) - F.lit(1))
     )
@@ -108,6 +110,26 @@ def assign_shards(
     )
 
 
+def assign_shards_in_order(docs: DataFrame, **options) -> DataFrame:
+    """``docs``, read from files, with ``shard`` and ``slot``; slots follow the order in which the rows were written.
+
+    The ring of :func:`assign_shards` chooses the shard by doc_id and text.  Within a
+    shard, slots are numbered by file name and row, so a table written in training
+    order keeps it, and a document that stands in it twice keeps both places.  Only hashes
+    and numbers are sorted, not texts.
+    """
+    at = {"_file": F.col("_metadata.file_path"), "_at": F.col("_metadata.row_index")}
+    keys = docs.select(F.xxhash64("doc_id", "text").alias("_key"), *[c.alias(name) for name, c in at.items()])
+    dealt = assign_shards(keys, keys=("_key",), ties=("_file", "_at"), **options)
+    order = Window.partitionBy("shard").orderBy("_file", "_at")
+    slots = dealt.select(
+        F.xxhash64("_file").alias("_file"), "_at", "shard", (F.row_number().over(order) - F.lit(1)).cast("long").alias("slot")
+    )
+    numbers = with_bounded_broadcast(stored(slots, "slots"))
+    placed = docs.withColumns(at | {"_file": F.xxhash64(at["_file"])}).drop("shard", "slot")
+    return placed.join(numbers, ["_file", "_at"]).drop("_file", "_at")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, with the size and checksum of its text.
 

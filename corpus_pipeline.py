@@ -2,7 +2,7 @@
 
 Unrecognised languages go, one document of each near-duplicate group stays, documents
 with benchmark passages go, sources are mixed to their target weights in training order,
-and the mix is dealt out to even shards.
+and the mix is dealt out to even shards that keep this order.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.llm.decontamination import drop_leaks
 from clickpulse.llm.language_id import fit_languages, keep_known_languages
 from clickpulse.llm.near_dedup import drop_near_duplicates
-from clickpulse.llm.sharding import assign_shards
+from clickpulse.llm.sharding import assign_shards_in_order
 from clickpulse.llm.source_mix import training_order
 from clickpulse.llm.tables import read_benchmark, read_documents, stored
 
@@ -34,7 +34,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return assign_shards(docs)
+    return assign_shards_in_order(docs)
 
 
 STAGES = [
