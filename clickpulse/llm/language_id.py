@@ -2,8 +2,9 @@
 
 Letters are lower-cased and everything else counts as a gap between words.  All runs
 of one to three characters are hashed into a fixed number of buckets.  The model is a
-matrix of log probabilities, languages by buckets; its size is fixed by the number of
-buckets and the bound on languages, so it is broadcast.
+matrix of log probabilities, languages by buckets, of 128 KB a language, and is
+broadcast.  Counting and scoring go over blocks of its languages, so what they need
+besides does not grow with the number of languages.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from clickpulse.llm.tables import read_documents
 
 BUCKETS = 1 << 15
 LONGEST = 3
-MOST_LANGUAGES = 256
+BLOCK_LANGUAGES = 256
 FIT_DOCUMENTS = 20_000
 PIECE_CHARS = 1 << 16
 UNKNOWN = "und"
@@ -92,41 +93,66 @@ class LanguageModel:
     log_p: np.ndarray
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        """Most probable language and its score for each text; UNKNOWN and 0 without any letter."""
-        scores = np.zeros((len(texts), len(self.languages)))
-        counts = np.zeros(len(texts))
-        for letters, starts, owners in _pieces(texts):
-            np.add.at(counts, owners, np.add.reduceat((letters != _GAP).astype(np.int64), starts))
-            for bucket in _grams(letters):
-                for k in range(len(self.languages)):
-                    np.add.at(scores[:, k], owners, np.add.reduceat(self.log_p[k][bucket], starts, dtype=np.float64))
-        best = scores.argmax(axis=1)
-        # The posterior of an average word of five letters: that of a whole text is 0 or 1 almost always.
-        odds = np.exp((scores - scores.max(axis=1, keepdims=True)) * (5 / np.maximum(counts, 5))[:, None])
-        known = counts > 0
+        """Most probable language and its score for each text; UNKNOWN and 0 without any letter or language."""
+        best = np.zeros(len(texts), dtype=np.int64)
+        top = np.full(len(texts), -np.inf)
+        odds = np.zeros(len(texts))
+        known = np.zeros(len(texts), dtype=bool)
+        for first in range(0, len(self.languages), BLOCK_LANGUAGES):
+            scores, counts = self._scores(texts, self.log_p[first : first + BLOCK_LANGUAGES])
+            known = counts > 0
+            # The posterior of an average word of five letters: that of a whole text is 0 or 1 almost always.
+            scale = 5 / np.maximum(counts, 5)
+            highest = np.maximum(top, scores.max(axis=1))
+            odds = odds * np.exp((top - highest) * scale) + np.exp((scores - highest[:, None]) * scale[:, None]).sum(axis=1)
+            best = np.where(highest > top, first + scores.argmax(axis=1), best)
+            top = highest
+        names = np.array([*self.languages, UNKNOWN], dtype=object)
         return pd.DataFrame(
             {
-                "language": np.where(known, np.array(self.languages, dtype=object)[best], UNKNOWN),
-                "score": np.where(known, 1 / odds.sum(axis=1), 0.0),
+                "language": names[np.where(known, best, len(self.languages))],
+                "score": np.where(known, 1 / np.where(known, odds, 1), 0.0),
             }
         )
 
+    @staticmethod
+    def _scores(texts: list[str | None], log_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of each text in each language of ``log_p``, and the texts' numbers of letters."""
+        scores = np.zeros((len(texts), len(log_p)))
+        counts = np.zeros(len(texts))
+        for letters, starts, owners in _pieces(texts):
+            np.add.at(counts, owners, np.add.reduceat((letters != _GAP).astype(np.int64), starts))
+            for bucket in _grams(letters):
+                for k in range(len(log_p)):
+                    np.add.at(scores[:, k], owners, np.add.reduceat(log_p[k][bucket], starts, dtype=np.float64))
+        return scores, counts
+
 
 def fit_languages(labelled: DataFrame, most_documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """Fit a model on ``labelled`` (text, lang); rows without text or language are left out.
 
     About ``most_documents`` documents of each language are used at most, chosen by a
     hash of the text; they are what a model of this size needs, however large the
-    corpus is.  Raises ValueError without any labelled text, or beyond MOST_LANGUAGES.
+    corpus is.  Without any labelled text the model has no languages and recognises none.
+    ``labelled`` is read once more for every BLOCK_LANGUAGES languages.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
-    if not 0 < len(counts) <= MOST_LANGUAGES:
-        raise ValueError(f"between 1 and {MOST_LANGUAGES} languages are needed, not {len(counts)}")
+    counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     languages = tuple(sorted(counts))
+    log_p = np.zeros((len(languages), BUCKETS + 1), dtype=np.float32)
+    for first in range(0, len(languages), BLOCK_LANGUAGES):
+        block = languages[first : first + BLOCK_LANGUAGES]
+        smooth = _gram_counts(labelled, {lang: min(1.0, most_documents / counts[lang]) for lang in block}) + 0.5
+        log_p[first : first + len(block), :BUCKETS] = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+    return LanguageModel(languages, log_p)
+
+
+def _gram_counts(labelled: DataFrame, shares: dict[str, float]) -> np.ndarray:
+    """Counts of n-grams, languages by buckets, over the given share of each language's texts."""
+    languages = tuple(shares)
     share = F.lit(0.0)
     for lang in languages:
-        share = F.when(F.col("lang") == lang, min(1.0, most_documents / counts[lang])).otherwise(share)
+        share = F.when(F.col("lang") == lang, shares[lang]).otherwise(share)
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(place < share).select("lang", "text")
 
@@ -146,9 +172,7 @@ def fit_languages(labelled: DataFrame, most_documents: int = FIT_DOCUMENTS) -> L
     totals = np.zeros(len(languages) * BUCKETS)
     rows = sample.mapInArrow(count_grams, "cell long, n long").groupBy("cell").sum("n").toArrow()
     totals[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    smooth = totals.reshape(len(languages), BUCKETS) + 0.5
-    log_p = np.log(smooth / smooth.sum(axis=1, keepdims=True))
-    return LanguageModel(languages, np.hstack([log_p, np.zeros((len(languages), 1))]).astype(np.float32))
+    return totals.reshape(len(languages), BUCKETS)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

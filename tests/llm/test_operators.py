@@ -262,5 +262,4 @@ def test_empty_tables(spark, empty, tmp_path):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
     token_files.write_token_files(empty, str(tmp_path / "none"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
-    with pytest.raises(ValueError):
-        language_id.fit_languages(empty)
+    assert language_id.with_language(empty, language_id.fit_languages(empty)).count() == 0
