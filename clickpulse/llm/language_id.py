@@ -31,8 +31,8 @@ _GAP = 32
 
 
 def _letter_table() -> np.ndarray:
-    """Lower-cased code of every character of the basic plane, or a gap where it is no letter."""
-    chars = [chr(c) for c in range(0x10000)]
+    """Lower-cased code of every character, or a gap where it is no letter."""
+    chars = [chr(c) for c in range(0x110000)]
     return np.array([ord(c.lower()[0]) if c.isalpha() else _GAP for c in chars], dtype=np.uint32)
 
 
@@ -62,7 +62,7 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 def _joined(parts: list[str], owners: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letters = np.where(codes < 0x10000, _LETTERS[np.minimum(codes, 0xFFFF)], codes)
+    letters = _LETTERS[codes]
     starts = np.cumsum([0, *map(len, parts[:-1])])
     return letters, starts, np.array(owners)
 

@@ -34,3 +34,8 @@ def test_blocks_do_not_change_the_scores(monkeypatch):
     monkeypatch.setattr(language_id, "BLOCK_LANGUAGES", 3)
     parts = model.predict(texts)
     assert parts.language.tolist() == whole.language.tolist() and np.allclose(parts.score, whole.score)
+
+
+def test_emoji_are_no_letters():
+    model = language_id.LanguageModel(("a", "b"), np.zeros((2, language_id.BUCKETS + 1), dtype=np.float32))
+    assert model.predict(["😀 🎉🎉", "𝒳", "𠀀"]).language.tolist() == ["und", "a", "a"]
