@@ -27,13 +27,22 @@ SHORTEST_PASSAGE = 80
 _GEAR = mix(np.arange(256, dtype=np.uint64) + np.uint64(7)).astype(np.uint16)
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Places after which the gear hash cuts ``data``; cuts inside a character or close behind another cut are dropped."""
+def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places after which the gear hash cuts ``data``; cuts inside a character or close behind another cut are dropped.
+
+    Hash and distance start afresh at the ``offsets`` of the texts, so a text has the same cuts whatever stands before it.
+    """
     value = _GEAR[data]
     for step in (1, 2, 4, 8):
-        value[step:] += value[:-step] << np.uint16(step)
+        before = np.zeros_like(value)
+        before[step:] = value[:-step] << np.uint16(step)
+        firsts = (offsets[:-1, None] + np.arange(step)).ravel()
+        before[firsts[firsts < len(data)]] = 0
+        value += before
     cuts = np.flatnonzero(value < np.uint16(1 << (16 - CHUNK_BITS))) + 1
-    cuts = cuts[np.diff(cuts, prepend=-SHORTEST_CHUNK) >= SHORTEST_CHUNK]
+    # The byte before a cut tells its text; a cut at a text's end belongs to that text.
+    first = np.diff(np.searchsorted(offsets, cuts - 1, side="right"), prepend=-1) != 0
+    cuts = cuts[first | (np.diff(cuts, prepend=0) >= SHORTEST_CHUNK)]
     return cuts[(np.append(data, 0)[cuts] & 0xC0) != 0x80]
 
 
@@ -44,7 +53,7 @@ def chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, most_bytes=1 << 19):
                 data, offsets = text_bytes(part.column("text"))
-                edges = np.union1d(chunk_ends(data), offsets)
+                edges = np.union1d(chunk_ends(data, offsets), offsets)
                 digest = hashed_pieces(data, edges)
                 owner = np.searchsorted(offsets, edges[:-1], side="right") - 1
                 take = pa.array(owner)
