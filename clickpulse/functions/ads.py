@@ -84,6 +84,11 @@ def line_click_date(value: Column) -> Column:
     return F.when(is_valid_line(value), click_date(_parsed_columns(value)["ts"]))
 
 
+def line_province(value: Column) -> Column:
+    """Province of a valid message; null for a rejected line."""
+    return F.when(is_valid_line(value), _parsed_columns(value)["province"])
+
+
 def click_date(ts: Column) -> Column:
     """UTC day of a click as ``yyyy-MM-dd``."""
     return F.date_format(ts, "yyyy-MM-dd")

@@ -18,6 +18,9 @@ AD_STAT_KEY = ("date", "province", "city", "ad_id")
 TREND_KEY = ("date", "hour", "minute", "ad_id")
 PROVINCE_GROUP = ("date", "province")
 
+# Tasks over which micro-batches, which run without adaptive execution, spread one user's clicks.
+BUSY_USER_TASKS = 16
+
 
 def delivered_once(messages: DataFrame) -> DataFrame:
     """One row per message ``(msg_partition, msg_offset)``.
@@ -75,14 +78,28 @@ def read_blacklist(blacklist: DataFrame) -> DataFrame:
     return blacklist.select(F.col("user_id").cast("bigint").alias("user_id")).distinct()
 
 
-def drop_blacklisted_clicks(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+def join_users(clicks: DataFrame, users: DataFrame, how: str, spread: int) -> DataFrame:
+    """Join ``clicks`` to ``users`` (one row each) by user_id, any user's clicks dealt out to ``spread`` tasks.
+
+    Each row of ``users`` is sent to all of these tasks.
+    """
+    message = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(spread))
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)).cast("array<bigint>"))
+    dealt = clicks.withColumn("_task", message)
+    return dealt.join(users.withColumn("_task", everywhere), ["user_id", "_task"], how).drop("_task")
+
+
+def drop_blacklisted_clicks(clicks: DataFrame, blacklist: DataFrame, spread: int = 1) -> DataFrame:
     """Clicks of users not on the blacklist.
 
     An anti join never duplicates rows, even for users listed twice.  The
     blacklist grows with the data, so it is left to the planner (adaptive
-    execution broadcasts it once its real size is known to be small).
+    execution broadcasts it once its real size is known to be small, and splits a busy user's
+    clicks).  Where adaptive execution is off, ``spread`` does the latter.
     """
-    return clicks.join(read_blacklist(blacklist), "user_id", "left_anti").select(*clicks.columns)
+    listed = read_blacklist(blacklist)
+    kept = join_users(clicks, listed, "left_anti", spread) if spread > 1 else clicks.join(listed, "user_id", "left_anti")
+    return kept.select(*clicks.columns)
 
 
 def ad_stat(clicks: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from clickpulse.functions.actions import with_time_keys
 from clickpulse.functions.dimensions import with_area_level, with_product_status
 from clickpulse.operators.categories import category_events as _category_events
 from clickpulse.plans.sqltext import ACTION_TIME, normalized_actions
-from clickpulse.session import prepare, run_folder
+from clickpulse.session import prepare, run_folder, work_root
+from clickpulse.sinks.stored import StoredTable
 from clickpulse.sinks.tables import replace_table
 from clickpulse.sources import tables as src
 
@@ -151,11 +152,16 @@ def ingest_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_USER_ACTIONS_SQL = NORMALIZE_ACTIONS_SQL
 
 
-def load_user_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the user profiles with their fixed schema and read them back."""
-    target = run_folder(spark, "user_info")
-    replace_table(src.read_user_info(prepare(spark), data_dir), target)
-    return spark.read.schema(schemas.USER_INFO).parquet(target)
+def load_user_info(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the user profiles stored at ``target`` by those of ``data_dir``, and read them back.
+
+    A load that fails leaves the profiles of the load before.  Without a target, the table is
+    ``user_info`` in the work folder.
+    """
+    profiles = src.read_user_info(prepare(spark), data_dir)
+    table = StoredTable(spark, target or f"{work_root(spark)}/user_info", schemas.USER_INFO)
+    table.replace(profiles)
+    return table.read()
 
 
 LOAD_USER_INFO_SQL = "SELECT * FROM user_info"

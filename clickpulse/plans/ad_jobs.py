@@ -10,7 +10,8 @@ from clickpulse import schemas
 from clickpulse.operators import ads
 from clickpulse.plans.sqltext import PARSED_CLICKS
 from clickpulse.session import prepare, run_folder
-from clickpulse.sinks.tables import DatedVersionedTable, VersionedTable, replace_table
+from clickpulse.sinks.stored import CountTable, StoredTable
+from clickpulse.sinks.tables import replace_table
 from clickpulse.sources import tables as src
 
 # Daily clicks of one user on one ad at which the user is blacklisted.
@@ -149,34 +150,21 @@ def ad_click_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_click_latency(clicks(spark, data_dir))
 
 
-def user_ad_count_store(spark: SparkSession, path: str) -> DatedVersionedTable:
-    return DatedVersionedTable(spark, path, schemas.AD_USER_CLICK_COUNT)
+def user_ad_count_store(spark: SparkSession, path: str) -> CountTable:
+    return CountTable(spark, path, schemas.AD_USER_CLICK_COUNT, ads.USER_AD_KEY, {"date": None})
 
 
-def merge_counts_into(spark: SparkSession, store: VersionedTable, delta: DataFrame, batch_id: int) -> DataFrame:
-    """Add ``delta`` (per day-user-ad counts) into the store as version ``batch_id``.
+def merge_user_ad_counts(spark: SparkSession, data_dir: str, target: str | None = None, batch: int = 1) -> DataFrame:
+    """Add the log's day-user-ad counts to the running counts stored at ``target``, and read them back.
 
-    A batch already committed is not applied again, so a replay adds nothing.
+    An empty table starts from the ``ad_user_click_count`` table of ``data_dir``.  ``batch`` numbers the
+    logs that are added, from 1 on; one that has been added already is not added again.  Without a
+    target, a new table is made in the work folder.
     """
-    if not store.has(batch_id):
-        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            base = ads.stored_counts(store.read(before=batch_id, dates=store.touched_dates(delta)))
-            store.write(ads.merge_add(base, delta, ads.USER_AD_KEY), batch_id)
-        finally:
-            delta.unpersist()
-    return ads.stored_counts(store.read())
-
-
-def merge_user_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log's day-user-ad counts into a store seeded from the stored counts table."""
-    store = user_ad_count_store(spark, run_folder(spark, "ad_user_click_count"))
-    if not store.has(0):
-        store.write(src.read_ad_user_click_count(prepare(spark), data_dir), 0)
-    delta = ads.ad_user_click_counts(clicks(spark, data_dir))
-    merge_counts_into(spark, store, delta, 1)
-    # Replaying the same batch must leave the table unchanged.
-    return merge_counts_into(spark, store, delta, 1)
+    store = user_ad_count_store(prepare(spark), target or run_folder(spark, "ad_user_click_count"))
+    store.append(src.read_ad_user_click_count(spark, data_dir), 0)
+    store.add(ads.ad_user_click_counts(clicks(spark, data_dir)), batch)
+    return store.read()
 
 
 MERGE_USER_AD_COUNTS_SQL = f"""
@@ -187,45 +175,44 @@ SELECT date, user_id, ad_id, CAST(sum(click_count) AS BIGINT) AS click_count FRO
 """
 
 
-def upsert_into(spark: SparkSession, path: str, schema: str, old: DataFrame, new: DataFrame, keys, batch_id=1):
-    """Write ``old`` upserted with ``new`` (matching keys overwritten) as the next table version."""
-    table = VersionedTable(spark, path, spark.createDataFrame([], schema).schema)
-    if not table.has(batch_id):
-        table.write(ads.merge_overwrite(old, new, keys), batch_id)
+def _merge_into(table: StoredTable, new: DataFrame, merge) -> DataFrame:
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = table.touched(new)
+        table.replace(merge(table.read(within=touched), new), within=touched)
+    finally:
+        new.unpersist()
     return table.read()
 
 
-def replace_groups_into(spark: SparkSession, path: str, schema: str, old: DataFrame, new: DataFrame, group_keys, batch_id=1):
-    """Write ``old`` with the groups present in ``new`` replaced as a whole, as the next version.
+def upsert_into(table: StoredTable, new: DataFrame, keys) -> DataFrame:
+    """Put the rows of ``new`` in place of the stored ones with the same ``keys``, and read the table back.
 
-    The new version becomes visible only once fully written, so every group
-    switches at once.
+    Only the partitions that ``new`` touches are read and written, and readers see all of the merge or none.
     """
-    table = VersionedTable(spark, path, spark.createDataFrame([], schema).schema)
-    if not table.has(batch_id):
-        table.write(ads.replace_groups(old, new, group_keys), batch_id)
-    return table.read()
+    return _merge_into(table, new, lambda old, rows: ads.merge_overwrite(old, rows, keys))
+
+
+def replace_groups_into(table: StoredTable, new: DataFrame, group_keys) -> DataFrame:
+    """Put the groups of ``new`` in place of the stored ones as a whole; reads and writes as :func:`upsert_into`."""
+    return _merge_into(table, new, lambda old, rows: ads.replace_groups(old, rows, group_keys))
 
 
-def append_blacklist(spark: SparkSession, data_dir: str, threshold: int = BLACKLIST_THRESHOLD) -> DataFrame:
-    """Add derived heavy clickers to a blacklist store seeded from the stored list.
+def append_blacklist(
+    spark: SparkSession, data_dir: str, threshold: int = BLACKLIST_THRESHOLD, target: str | None = None
+) -> DataFrame:
+    """Append the log's heavy clickers to the blacklist stored at ``target``; only users not yet listed are written.
 
-    Returns every listed user with ``newly_listed`` marking the additions; only
-    those are appended to the store.
+    Returns every listed user, with ``newly_listed`` marking the additions.  An empty table starts from the
+    ``ad_blacklist`` table of ``data_dir``.  Without a target, a new table is made in the work folder.
     """
-    existing = src.read_ad_blacklist(prepare(spark), data_dir)
+    store = StoredTable(prepare(spark), target or run_folder(spark, "ad_blacklist"), schemas.AD_BLACKLIST)
+    store.append(src.read_ad_blacklist(spark, data_dir), 0)
     derived = ads.derive_blacklist(ads.ad_user_click_counts(clicks(spark, data_dir)), threshold)
-    result = ads.append_blacklist(existing, derived)
-    store = VersionedTable(spark, run_folder(spark, "ad_blacklist"), schemas.AD_BLACKLIST)
-    if not store.has(0):
-        store.write(existing, 0)
-    if not store.has(1):
-        added = result.where("newly_listed").select("user_id", F.current_timestamp().alias("listed_at"))
-        store.write(store.read(before=1).unionByName(added), 1)
-    listed = ads.read_blacklist(store.read())
-    return listed.join(result, "user_id", "left").select(
-        "user_id", F.coalesce(F.col("newly_listed"), F.lit(False)).alias("newly_listed")
-    )
+    version, listed = store.next_version(), ads.read_blacklist(store.read())
+    added = derived.join(listed, "user_id", "left_anti")
+    store.append(added.select("user_id", F.current_timestamp().alias("listed_at")), version)
+    return ads.append_blacklist(store.read(before=version), store.read())
 
 
 APPEND_BLACKLIST_SQL = f"""

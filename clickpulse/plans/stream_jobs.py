@@ -47,7 +47,7 @@ def blacklist_filtered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             _messages(spark, data_dir), blacklist_path, tables, checkpoint, DRAIN, show=True
         )
     )
-    return ad_streams.filtered_clicks(tables)
+    return tables.filtered.read()
 
 
 def ad_user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def ad_user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     tables, checkpoint = _tables(spark, "ad_user_click_counts_stream")
     tables.seed(tables.counts, src.read_ad_user_click_count(prepare(spark), data_dir))
     _run(ad_streams.start_user_ad_counts_stream(_messages(spark, data_dir), tables, checkpoint, DRAIN))
-    return ads.stored_counts(tables.counts.read())
+    return tables.counts.read()
 
 
 def _ad_reports(spark: SparkSession, data_dir: str, job: str) -> ad_streams.AdTables:
@@ -80,7 +80,7 @@ def ad_click_trend_watermarked(spark: SparkSession, data_dir: str, delay: str =
     """Per-minute counts with state bounded by a click-time watermark; returns the emitted minutes."""
     tables, checkpoint = _tables(spark, "ad_click_trend_watermarked")
     _run(ad_streams.start_watermarked_trend(_messages(spark, data_dir), tables, checkpoint, delay, DRAIN))
-    return ad_streams.appended_versions(tables.closed_minutes)
+    return tables.closed_minutes.read()
 
 
 def ad_stream_job(spark: SparkSession, data_dir: str, threshold: int = BLACKLIST_THRESHOLD) -> DataFrame:

@@ -1,15 +1,4 @@
-"""Table writers: full replace, tagged report append and versioned keyed stores.
-
-Parquet has no in-place update, so a keyed state table (running counts, the
-blacklist, top-3 groups) is kept as a sequence of versions: ``<path>/v=<n>``
-holds the whole table after batch ``n``.  A batch reads the newest version
-before its own number and writes its own, so
-
-* the switch to a new version happens only once the write has fully
-  committed (Spark's ``_SUCCESS`` marker), never over a path being read, and
-* replaying batch ``n`` reads the same input and rewrites the same version,
-  so a replay changes nothing.
-"""
+"""Table writers: full replace, tagged report append and named views."""
 
 from __future__ import annotations
 
@@ -59,121 +48,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def read_report(spark: SparkSession, path: str, task_id: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path).where(F.col("task_id") == F.lit(task_id))
-
-
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` whose write has committed."""
-    fs, root = _jvm_fs(spark, path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v={int(version)}"
-
-
-class VersionedTable:
-    """A keyed state table stored as committed versions under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def versions(self) -> list[int]:
-        return committed_versions(self.spark, self.path)
-
-    def latest(self, before: int | None = None) -> int | None:
-        """Newest committed version, or the newest below ``before``."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the newest version (below ``before``); empty when there is none."""
-        v = self.latest(before)
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(version_path(self.path, v))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write the whole table as ``version``; rewriting a version replaces it."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(version_path(self.path, version))
-
-    def has(self, version: int) -> bool:
-        return version in self.versions()
-
-
-class DatedVersionedTable(VersionedTable):
-    """A keyed state table whose versions hold only the dates they changed.
-
-    Version ``n`` is written as ``<path>/v=<n>/date=<d>/`` for each date ``d``
-    present in its rows.  The table as of a version is, for every date, that
-    date's rows in the newest committed version holding the date.  A batch that
-    touches one day therefore reads and rewrites one day of state, however long
-    the table's history; replaying a batch rewrites the same version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = "date"):
-        super().__init__(spark, path, schema)
-        self.date_column = date_column
-
-    def _dated_versions(self, before: int | None) -> dict[str, int]:
-        """date -> newest committed version (below ``before``) holding it."""
-        committed = {v for v in self.versions() if before is None or v < before}
-        if not committed:
-            return {}
-        fs, _ = _jvm_fs(self.spark, self.path)
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v=*/{self.date_column}=*")
-        newest: dict[str, int] = {}
-        for status in fs.globStatus(pattern) or []:
-            date = status.getPath().getName().split("=", 1)[1]
-            version = int(status.getPath().getParent().getName()[2:])
-            if version in committed and version > newest.get(date, -1):
-                newest[date] = version
-        return newest
-
-    def read(self, before: int | None = None, dates: list[str] | None = None) -> DataFrame:
-        """The table as of the newest versions (below ``before``), optionally only some dates."""
-        newest = self._dated_versions(before)
-        if dates is not None:
-            wanted = set(dates)
-            newest = {d: v for d, v in newest.items() if d in wanted}
-        if not newest:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/v={v}/{self.date_column}={d}" for d, v in sorted(newest.items())]
-        with_version = StructType([*self.schema.fields, *self.spark.createDataFrame([], "v int").schema.fields])
-        return (
-            self.spark.read.schema(with_version)
-            .option("basePath", self.path)
-            .parquet(*paths)
-            .select(*self.schema.fieldNames())
-        )
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write the rows of the dates ``df`` holds as ``version`` (the other dates stay as they are)."""
-        (
-            df.select(*self.schema.fieldNames())
-            .write.mode("overwrite")
-            .partitionBy(self.date_column)
-            .parquet(version_path(self.path, version))
-        )
-
-    def touched_dates(self, df: DataFrame) -> list[str]:
-        """Distinct dates of a batch's rows (a handful per batch, collected as metadata)."""
-        return [r[0] for r in df.select(self.date_column).distinct().collect()]

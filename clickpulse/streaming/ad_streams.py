@@ -1,15 +1,14 @@
 """Ad-click stream jobs on Structured Streaming.
 
-Every job reads the message stream, drops repeated deliveries with bounded
-state, and hands each micro-batch to ``foreachBatch`` code that merges it into
-versioned state tables (see :mod:`clickpulse.sinks.tables`).  Micro-batch
-``b`` reads the tables as of version ``b`` and writes version ``b + 1``
-(version 0 is the starting state), so a batch replayed after a restart reads
-the same state and rewrites the same version: replays change nothing.  A batch
-without rows (one that only advances the watermark) writes nothing; readers
-take the newest version below their own, so versions need not be contiguous.  The
-stream's checkpoint records which batches were committed, so a restart resumes
-where it stopped.
+Every job reads the message stream and hands each micro-batch to ``foreachBatch`` code that adds it
+to stored tables (see :mod:`clickpulse.sinks.stored`).  Micro-batch ``b`` reads the tables as of
+version ``b`` and commits version ``b + 1`` (version 0 is the starting state), so a batch
+replayed after a restart reads the same state and changes nothing.  The stream's
+checkpoint records which batches were committed, so a restart resumes where it stopped.
+
+Messages taken before are kept as ranges of offsets (see :mod:`clickpulse.streaming.offsets`), and running
+counts as the counts of each batch, merged now and then.  So neither a batch's state nor its writes grow with
+the messages of earlier batches.
 """
 
 from __future__ import annotations
@@ -20,15 +19,15 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse import schemas
-from clickpulse.functions.ads import click_date, line_click_date, parse_lines, reject_lines
+from clickpulse.functions.ads import click_date, line_click_date, line_province, parse_lines, reject_lines
 from clickpulse.operators import ads
-from clickpulse.sinks.tables import DatedVersionedTable, VersionedTable
-from clickpulse.streaming.source import delivered_once_stream
+from clickpulse.sinks.stored import CountTable, StoredTable
+from clickpulse.streaming.offsets import RANGES, unseen, with_offsets
 
 # Processing-time interval of the production ad stream.
 BATCH_INTERVAL = "5 seconds"
@@ -39,60 +38,72 @@ PROVINCE_TOP3 = "date string, province string, rank int, ad_id bigint, click_cou
 TREND = "date string, hour string, minute string, ad_id bigint, click_count bigint"
 QUARANTINE = "msg_partition int, msg_offset bigint, ingest_ts timestamp, value string"
 
+# Tables kept by province have this many partitions for each day.
+PROVINCE_PARTS = 4
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+
+def province_part(province: Column) -> Column:
+    return F.pmod(F.hash(province), F.lit(PROVINCE_PARTS))
+
+
+def _by_day() -> dict:
+    return {"date": None}
+
+
+def _by_province() -> dict:
+    return {"date": None, "province_part": province_part(F.col("province"))}
 
 
 @dataclass
 class AdTables:
-    """The state tables of the ad stream under one root folder."""
+    """The stored tables of the ad stream under one root folder."""
 
     spark: SparkSession
     root: str
 
-    def table(self, name: str, ddl_or_schema, dated: bool = False) -> VersionedTable:
-        schema = _schema(self.spark, ddl_or_schema) if isinstance(ddl_or_schema, str) else ddl_or_schema
-        kind = DatedVersionedTable if dated else VersionedTable
-        return kind(self.spark, f"{self.root.rstrip('/')}/{name}", schema)
+    def _path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def counts(self) -> DatedVersionedTable:
-        return self.table("ad_user_click_count", schemas.AD_USER_CLICK_COUNT, dated=True)
+    def counts(self) -> CountTable:
+        return CountTable(self.spark, self._path("ad_user_click_count"), schemas.AD_USER_CLICK_COUNT, ads.USER_AD_KEY, _by_day())
 
     @property
-    def blacklist(self) -> VersionedTable:
-        return self.table("ad_blacklist", BLACKLIST_STATE)
+    def blacklist(self) -> StoredTable:
+        return StoredTable(self.spark, self._path("ad_blacklist"), BLACKLIST_STATE)
 
     @property
-    def ad_stat(self) -> DatedVersionedTable:
-        return self.table("ad_stat", AD_STAT, dated=True)
+    def ad_stat(self) -> CountTable:
+        return CountTable(self.spark, self._path("ad_stat"), AD_STAT, ads.AD_STAT_KEY, _by_province())
 
     @property
-    def province_top3(self) -> DatedVersionedTable:
-        return self.table("ad_province_top3", PROVINCE_TOP3, dated=True)
+    def province_top3(self) -> StoredTable:
+        return StoredTable(self.spark, self._path("ad_province_top3"), PROVINCE_TOP3, _by_province())
 
     @property
-    def trend(self) -> DatedVersionedTable:
-        return self.table("ad_click_trend", TREND, dated=True)
+    def trend(self) -> CountTable:
+        return CountTable(self.spark, self._path("ad_click_trend"), TREND, ads.TREND_KEY, _by_day())
 
     @property
-    def closed_minutes(self) -> VersionedTable:
-        """Per-minute counts emitted once final by the watermarked trend, one version per batch."""
-        return self.table("ad_click_trend_closed", TREND)
+    def closed_minutes(self) -> StoredTable:
+        """Per-minute counts emitted once final by the watermarked trend."""
+        return StoredTable(self.spark, self._path("ad_click_trend_closed"), TREND)
 
     @property
-    def quarantine(self) -> VersionedTable:
-        return self.table("ad_click_rejects", QUARANTINE)
+    def quarantine(self) -> StoredTable:
+        return StoredTable(self.spark, self._path("ad_click_rejects"), QUARANTINE)
 
     @property
-    def filtered(self) -> VersionedTable:
-        return self.table("filtered_clicks", schemas.AD_CLICKS)
+    def filtered(self) -> StoredTable:
+        return StoredTable(self.spark, self._path("filtered_clicks"), schemas.AD_CLICKS)
+
+    def seen(self, job: str) -> StoredTable:
+        """Offset ranges of the messages that stream ``job`` has taken."""
+        return StoredTable(self.spark, self._path(f"seen_offsets/{job}"), RANGES)
 
-    def seed(self, table: VersionedTable, rows: DataFrame) -> None:
+    def seed(self, table: StoredTable, rows: DataFrame) -> None:
         """Write the starting state (version 0) unless it is already there."""
-        if not table.has(0):
-            table.write(rows, 0)
+        table.append(rows, 0)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -108,8 +119,8 @@ def _version(batch_id: int) -> int:
 def _run_together(*steps) -> None:
     """Run independent sink writes of one micro-batch as concurrent Spark jobs.
 
-    Each step writes its own table version; the batch fails (and is retried,
-    rewriting the same versions) if any step fails.
+    Each step commits a table of its own; the batch fails if any step fails, and when it is
+    retried, the tables that have its version keep it.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         for future in [pool.submit(step) for step in steps]:
@@ -118,8 +129,7 @@ def _run_together(*steps) -> None:
 
 @contextmanager
 def _persisted(*frames: DataFrame):
-    """Keep frames used by several writes of one micro-batch, so the batch (and its
-    de-duplication state lookups) is computed once, then release them."""
+    """Keep frames used by several writes of one micro-batch, so the batch is computed once, then release them."""
     for df in frames:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -129,42 +139,44 @@ def _persisted(*frames: DataFrame):
             df.unpersist()
 
 
-def _merge_add_version(
-    table: DatedVersionedTable, delta: DataFrame, keys, version: int, touched: list[str] | None = None
-) -> DataFrame:
-    """Add ``delta`` into the days it touches, writing only those days as ``version``.
+@contextmanager
+def _new_messages(tables: AdTables, job: str, batch: DataFrame, version: int):
+    """The messages of ``batch`` that ``job`` has not taken before, and the step that notes their offsets."""
+    seen = tables.seen(job)
+    ranges = seen.read(before=version)
+    with _persisted(unseen(batch, ranges)) as (fresh,):
+        yield fresh, lambda: seen.replace(with_offsets(ranges, fresh), version)
 
-    ``touched`` may name a superset of the delta's days (rewriting an untouched
-    day leaves it as it was).  Returns the merged rows of the touched days.
-    """
-    touched = table.touched_dates(delta) if touched is None else touched
-    base = table.read(before=version, dates=touched)
-    merged = ads.merge_add(base, delta, keys)
-    table.write(merged, version)
-    return merged
+
+def _touched(fresh: DataFrame) -> list[tuple] | None:
+    """The (day, province part) pairs of the valid messages; None if there is no message at all."""
+    place = fresh.select(line_click_date(F.col("value")), province_part(line_province(F.col("value"))))
+    found = [tuple(r) for r in place.distinct().collect()]
+    return [p for p in found if p[0] is not None] if found else None
 
 
-def _update_ad_reports(tables: AdTables, kept: DataFrame, version: int, touched: list[str] | None = None) -> list:
-    """Steps updating ad_stat, the touched provinces' top three and the trend from ``kept`` clicks.
+def _days(touched: list[tuple]) -> list[tuple]:
+    return sorted({p[:1] for p in touched})
 
-    Only the days the batch touches are read and rewritten.  The top three of a
-    touched (date, province) are ranked over its full running totals, read back
-    from the version just written.  Returns the steps, to be run together.
+
+def _ad_report_steps(tables: AdTables, kept: DataFrame, version: int, touched: list[tuple]) -> list:
+    """Steps adding ``kept`` clicks to ad_stat, the touched provinces' top three and the trend.
+
+    The top three of a touched (date, province) are ranked over its full running totals.  Of these,
+    only the partitions that the batch touches are read.  Returns the steps, to be run together.
     """
-    if touched is None:
-        touched = [r[0] for r in kept.select(click_date(F.col("ts"))).distinct().collect()]
 
     def stat_and_top() -> None:
-        delta_stat = ads.ad_stat(kept)
-        _merge_add_version(tables.ad_stat, delta_stat, ads.AD_STAT_KEY, version, touched)
-        stat = tables.ad_stat.read(before=version + 1, dates=touched)
-        groups = delta_stat.select(*ads.PROVINCE_GROUP).distinct()
+        delta = ads.ad_stat(kept)
+        tables.ad_stat.add(delta, version)
+        stat = tables.ad_stat.read(before=version + 1, within=touched)
+        groups = delta.select(*ads.PROVINCE_GROUP).distinct()
         new_top = ads.ad_province_top3(stat.join(groups, list(ads.PROVINCE_GROUP), "left_semi"))
-        old_top = tables.province_top3.read(before=version, dates=touched)
-        tables.province_top3.write(ads.replace_groups(old_top, new_top, ads.PROVINCE_GROUP), version)
+        old_top = tables.province_top3.read(before=version, within=touched)
+        tables.province_top3.replace(ads.replace_groups(old_top, new_top, ads.PROVINCE_GROUP), version, within=touched)
 
     def trend() -> None:
-        _merge_add_version(tables.trend, ads.ad_click_trend(kept), ads.TREND_KEY, version, touched)
+        tables.trend.add(ads.ad_click_trend(kept), version)
 
     return [stat_and_top, trend]
 
@@ -175,48 +187,38 @@ def start_blacklist_filtered_stream(
 ) -> StreamingQuery:
     """Parsed clicks minus blacklisted users; the blacklist is read afresh for every micro-batch.
 
-    Each micro-batch is printed and stored as its own version of the
-    ``filtered_clicks`` table (a replay rewrites the same version).
+    Each micro-batch is printed and appended to the ``filtered_clicks`` table.
     """
-    spark = messages.sparkSession
-    stream = parse_lines(delivered_once_stream(messages))
+    spark, job = messages.sparkSession, "blacklist_filtered_stream"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        blacklist = spark.read.schema(schemas.AD_BLACKLIST).parquet(blacklist_path)
-        kept = ads.drop_blacklisted_clicks(batch, blacklist)
-        with _persisted(kept):
-            if kept.isEmpty():
+        version = _version(batch_id)
+        with _new_messages(tables, job, batch, version) as (fresh, note_offsets):
+            if fresh.isEmpty():
                 return
+            blacklist = spark.read.schema(schemas.AD_BLACKLIST).parquet(blacklist_path)
+            kept = ads.drop_blacklisted_clicks(parse_lines(fresh), blacklist, spread=ads.BUSY_USER_TASKS)
             if show:
                 kept.show(truncate=False)
-            tables.filtered.write(kept, _version(batch_id))
+            _run_together(note_offsets, lambda: tables.filtered.append(kept, version))
 
-    return _start(stream, handle, checkpoint, trigger, "blacklist_filtered_stream")
-
-
-def filtered_clicks(tables: AdTables) -> DataFrame:
-    """Every micro-batch's output of the filtered stream."""
-    versions = tables.filtered.versions()
-    spark = tables.spark
-    if not versions:
-        return spark.createDataFrame([], schemas.AD_CLICKS)
-    paths = [f"{tables.filtered.path}/v={v}" for v in versions]
-    return spark.read.schema(schemas.AD_CLICKS).parquet(*paths)
+    return _start(messages, handle, checkpoint, trigger, job)
 
 
 def start_user_ad_counts_stream(
     messages: DataFrame, tables: AdTables, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Add each micro-batch's per day-user-ad clicks into the stored counts."""
-    stream = parse_lines(delivered_once_stream(messages))
+    """Add each micro-batch's per day-user-ad clicks to the stored counts."""
+    job = "ad_user_click_counts_stream"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _persisted(batch):
-            if not batch.isEmpty():
-                counts = ads.ad_user_click_counts(batch)
-                _merge_add_version(tables.counts, counts, ads.USER_AD_KEY, _version(batch_id))
+        version = _version(batch_id)
+        with _new_messages(tables, job, batch, version) as (fresh, note_offsets):
+            if not fresh.isEmpty():
+                counts = ads.ad_user_click_counts(parse_lines(fresh))
+                _run_together(note_offsets, lambda: tables.counts.add(counts, version))
 
-    return _start(stream, handle, checkpoint, trigger, "ad_user_click_counts_stream")
+    return _start(messages, handle, checkpoint, trigger, job)
 
 
 def start_ad_report_stream(
@@ -224,18 +226,19 @@ def start_ad_report_stream(
 ) -> StreamingQuery:
     """Keep ad_stat totals, each touched province's top three and per-minute trends current.
 
-    Changed keys take their new running totals; the top three are ranked over
-    the full totals of each touched (date, province), never one batch alone.
-    Late clicks update their own day and minute.
+    The top three are ranked over the full totals of each touched (date, province), never one
+    batch alone.  Late clicks update their own day and minute.
     """
-    stream = parse_lines(delivered_once_stream(messages))
+    job = "ad_report_stream"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _persisted(batch):
-            if not batch.isEmpty():
-                _run_together(*_update_ad_reports(tables, batch, _version(batch_id)))
+        version = _version(batch_id)
+        with _new_messages(tables, job, batch, version) as (fresh, note_offsets):
+            touched = _touched(fresh)
+            if touched is not None:
+                _run_together(note_offsets, *_ad_report_steps(tables, parse_lines(fresh), version, touched))
 
-    return _start(stream, handle, checkpoint, trigger, "ad_report_stream")
+    return _start(messages, handle, checkpoint, trigger, job)
 
 
 def start_watermarked_trend(
@@ -265,7 +268,7 @@ def start_watermarked_trend(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            tables.closed_minutes.write(batch, _version(batch_id))
+            tables.closed_minutes.append(batch, _version(batch_id))
 
     writer = (
         minutes.writeStream.queryName("ad_click_trend_watermarked")
@@ -277,14 +280,6 @@ def start_watermarked_trend(
     return writer.start()
 
 
-def appended_versions(table: VersionedTable) -> DataFrame:
-    """All versions of an append-style table read together."""
-    versions = table.versions()
-    if not versions:
-        return table.spark.createDataFrame([], table.schema)
-    return table.spark.read.schema(table.schema).parquet(*[f"{table.path}/v={v}" for v in versions])
-
-
 def blacklist_hour_batches(
     clicks: DataFrame, listed: DataFrame, stored: DataFrame, threshold: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -306,7 +301,7 @@ def blacklist_hour_batches(
     newly listed users.
     """
     bl = listed.select("user_id", F.col("listed_batch").alias("_listed_batch"), F.lit(True).alias("_known"))
-    joined = clicks.join(bl, "user_id", "left")
+    joined = ads.join_users(clicks, bl, "left", ads.BUSY_USER_TASKS)
     earlier_ok = F.col("_known").isNull() | (
         F.col("_listed_batch").isNotNull() & (F.col("hour") <= F.col("_listed_batch"))
     )
@@ -327,7 +322,7 @@ def blacklist_hour_batches(
         .agg(F.min("hour").alias("listed_batch"))
     )
     kept = (
-        kept0.join(new_listed.withColumnRenamed("listed_batch", "_new_batch"), "user_id", "left")
+        ads.join_users(kept0, new_listed.withColumnRenamed("listed_batch", "_new_batch"), "left", ads.BUSY_USER_TASKS)
         .where(F.col("_new_batch").isNull() | (F.col("hour") <= F.col("_new_batch")))
         .select(*clicks.columns)
     )
@@ -342,39 +337,30 @@ def start_ad_stream_job(
     Starting state (version 0 of the blacklist and counts tables) must be
     seeded first.  Per micro-batch: rejected lines go to quarantine; clicks of
     users listed before their ingest hour are dropped; the kept clicks are
-    merge-added into the day-user-ad counts and into ad_stat, the touched
+    added to the day-user-ad counts and to ad_stat, the touched
     provinces' top three and the per-minute trend; users whose count for a
     touched (date, ad) reaches ``threshold`` are appended to the blacklist
     with the ingest hour that listed them.
     """
-    deduped = delivered_once_stream(messages)
+    job = "ad_stream_job"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
-        with _persisted(batch):
-            # One small query gives both "is the batch empty" and the days it touches.
-            days = [r[0] for r in batch.select(line_click_date(F.col("value"))).distinct().collect()]
-            if not days:
+        with _new_messages(tables, job, batch, version) as (fresh, note_offsets):
+            touched = _touched(fresh)
+            if touched is None:
                 return
-            touched = [d for d in days if d is not None]
-            clicks = parse_lines(batch).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
+            clicks = parse_lines(fresh).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
             listed = tables.blacklist.read(before=version)
-            stored = tables.counts.read(before=version, dates=touched)
+            stored = tables.counts.read(before=version, within=_days(touched))
             kept, new_listed = blacklist_hour_batches(clicks, listed, stored, threshold)
             with _persisted(kept, new_listed):
-
-                def quarantine() -> None:
-                    tables.quarantine.write(reject_lines(batch), version)
-
-                def counts() -> None:
-                    delta = ads.ad_user_click_counts(kept)
-                    tables.counts.write(ads.merge_add(ads.stored_counts(stored), delta, ads.USER_AD_KEY), version)
-
-                def blacklist() -> None:
-                    tables.blacklist.write(listed.unionByName(new_listed.select("user_id", "listed_batch")), version)
-
-                # Rejects need only the batch: write them while the kept clicks are computed.
-                _run_together(quarantine, kept.count)
-                _run_together(counts, blacklist, *_update_ad_reports(tables, kept, version, touched))
-
-    return _start(deduped, handle, checkpoint, trigger, "ad_stream_job")
+                # These need only the messages: they run while the kept clicks are computed.
+                _run_together(note_offsets, lambda: tables.quarantine.append(reject_lines(fresh), version), kept.count)
+                _run_together(
+                    lambda: tables.counts.add(ads.ad_user_click_counts(kept), version),
+                    lambda: tables.blacklist.append(new_listed.select("user_id", "listed_batch"), version),
+                    *_ad_report_steps(tables, kept, version, touched),
+                )
+
+    return _start(messages, handle, checkpoint, trigger, job)

@@ -50,14 +50,3 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
-
-
-def delivered_once_stream(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message (same partition and offset), however late they come.
-
-    There is no watermark, so no message is lost, even if a bus partition lags by
-    days.  The state keeps the two numbers of every message's key; in production set
-    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps
-    them on disk.
-    """
-    return messages.dropDuplicates(["msg_partition", "msg_offset"])

@@ -84,7 +84,7 @@ def _check_two_batches(spark, work, messages):
     assert top == as_bag([("1", 3, 4), ("1", 4, 1)])
     trend = as_bag(tables.trend.read().select("hour", "minute", "ad_id", "click_count").collect())
     assert trend == as_bag([("07", "00", 3, 4), ("07", "01", 4, 1)])
-    assert [r.value for r in ad_streams.appended_versions(tables.quarantine).collect()] == ["junk"]
+    assert [r.value for r in tables.quarantine.read().collect()] == ["junk"]
 
     before = {name: as_bag(getattr(tables, name).read().collect()) for name in ("blacklist", "counts", "ad_stat", "trend")}
     # Restart on the same checkpoint: nothing new to read, nothing changes.
@@ -169,7 +169,7 @@ def test_watermarked_trend_drops_only_late_clicks(spark):
         _source(spark, f"{work}/messages"), tables, f"{work}/checkpoint", "10 minutes", DRAIN
     )
     q.awaitTermination()
-    got = as_bag(ad_streams.appended_versions(tables.closed_minutes).select("hour", "minute", "click_count").collect())
+    got = as_bag(tables.closed_minutes.read().select("hour", "minute", "click_count").collect())
     assert ("07", "00", 1) in got and ("07", "30", 1) in got and ("09", "00", 1) in got
     assert [g for g in got if g[:2] == ("07", "00")] == [("07", "00", 1)]
 
