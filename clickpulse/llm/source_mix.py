@@ -73,39 +73,44 @@ def _scheduled(
     most_repeats: float = MOST_REPEATS,
     seed: int = 17,
 ) -> DataFrame:
-    """The result of :func:`mix_sources`, in no order."""
-    docs = docs.drop("source_size", "target", "taken", "positions")
+    """size, source_size, target, taken, positions and order of every row of ``docs``, with its columns under new names."""
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = docs.withColumns(
-        {"size": word_count("text"), "_order": order, "_bucket": F.shiftrightunsigned(order, 64 - BUCKET_BITS)}
+    # Null sources come last, as a key that joins and windows share, so texts are dealt out once for both.
+    source = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+    sized = docs.select(
+        *[F.col(f"`{name}`").alias(_own(k)) for k, name in enumerate(docs.columns)],
+        source.alias("source"), word_count("text").alias("size"), order.alias("order"),
+        F.shiftrightunsigned(order, 64 - BUCKET_BITS).alias("bucket"),
     )
-    buckets = sized.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
-    sizes = buckets.groupBy("source").agg(F.sum("_words").alias("source_size"))
+    buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+    sizes = buckets.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, trends, share, most_repeats)
-    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    plan = (
-        buckets.withColumn("_before", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
-        .join(targets.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name")))
-        .select(F.col("source").alias("_source"), F.col("_bucket").alias("_part"), "_before", "source_size", "target", "trend")
-    )
-    within = (
-        Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    middle = F.col("_before") + F.col("_upto") - F.col("size") / 2
+    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    plan = buckets.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).drop("words").join(targets, "source")
+    within = Window.partitionBy("source", "bucket").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("before") + F.col("upto") - F.col("size") / 2
     rounds = F.sequence(F.lit(0), F.ceil(F.lit(float(most_repeats))).cast("int") - 1)
     positions = F.transform(
         F.filter(rounds, lambda k: k * F.col("source_size") + middle < F.col("target")),
         lambda k: time_of_demand((k * F.col("source_size") + middle) / F.col("target"), F.col("trend")),
     )
     return (
-        sized.withColumn("_upto", F.sum("size").over(within))
-        .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_part")))
+        sized.withColumn("upto", F.sum("size").over(within))
+        .join(plan, ["source", "bucket"])
         .withColumn("positions", positions)
         .withColumn("taken", F.col("size") * F.size("positions"))
-        .select(*[F.col(f"`{c}`") for c in docs.columns if c != "size"], "size", "source_size", "target", "taken", "positions")
     )
 
 
+def _own(k: int) -> str:
+    """Name of the caller's column ``k`` while the mix is worked out, so that it clashes with no other."""
+    return f"own_{k}"
+
+
+def _given(docs: DataFrame, leave_out: Sequence[str] = ()) -> list[Column]:
+    return [F.col(_own(k)).alias(name) for k, name in enumerate(docs.columns) if name.lower() not in leave_out]
+
+
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with size, source_size, target, taken and positions, sorted by first position.
 
@@ -120,13 +125,16 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     Running sums go over hash buckets of each source, so a source with a large part
     of all rows is spread over many tasks.
     """
-    return _scheduled(docs, **options).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
+    found = ("size", "source_size", "target", "taken", "positions")
+    # Documents left out have no position: the second key spreads them over tasks.
+    ordered = _scheduled(docs, **options).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "order")
+    return ordered.select(*_given(docs, found), *found)
 
 
 def training_order(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, in training order."""
-    mixed = _scheduled(docs, **options).withColumn("_position", F.explode("positions"))
-    return mixed.orderBy("_position").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The mix itself: each row of ``docs`` as often as it is taken, in training order, with its columns as they are."""
+    mixed = _scheduled(docs, **options).withColumn("position", F.explode("positions"))
+    return mixed.orderBy("position", "order").select(*_given(docs))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
