@@ -2,14 +2,15 @@
 
 Commands:
 
-* ``run JOB --data DIR [--out PATH]`` runs one batch job of ``clickpulse.plans``
+* ``run JOB --data DIR [--out PATH] [--target PATH]`` runs one batch job of ``clickpulse.plans``
   (for example ``top_categories`` or ``area_top_products``) and shows or writes
-  its rows.
+  its rows.  Jobs that store a table (``ingest_user_actions``, ``load_user_info``,
+  ``merge_user_ad_counts``, ``append_blacklist``) keep it at ``--target``, for later runs and other applications.
 * ``session-analysis --data DIR --reports DIR --start-date D --end-date D [filters]``
   appends all five session reports of one task, under one task id, to the report tables
-  in the ``--reports`` folder; with ``--weekly`` it stores the log as a typed table and
-  appends every report for each seven days of the task.
-* ``report JOB --data DIR --reports DIR`` appends one report, for example
+  in the ``--reports`` folder; with ``--weekly`` it appends every report for each seven days of
+  the task, from the table that ``ingest_user_actions`` stored at ``--stored-actions``.
+* ``report JOB --data DIR --reports DIR [--flow PAGES] [filters]`` appends one report, for example
   ``page_convert_report`` or ``area_top3_report``.
 * ``ad-stream --state DIR (--kafka-servers S --topic T | --messages PATH)``
   starts the ad-click stream job with its 5-second trigger (``--once`` drains
@@ -19,6 +20,7 @@ Commands:
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import functions as F
@@ -51,8 +53,17 @@ def _list(text: str | None, cast=str):
     return None if text is None else tuple(cast(x) for x in text.split(",") if x != "")
 
 
+def _given(job, name: str, **options) -> dict:
+    """The options that were set; an error if ``job`` does not take one of them."""
+    given = {k: v for k, v in options.items() if v is not None}
+    if unknown := set(given) - set(inspect.signature(job).parameters):
+        raise SystemExit(f"{name!r} takes no {', '.join(sorted(unknown))}")
+    return given
+
+
 def _run_job(spark, args) -> None:
-    df = _find_job(args.job)(spark, args.data)
+    job = _find_job(args.job)
+    df = job(spark, args.data, **_given(job, args.job, target=args.target))
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
@@ -63,14 +74,10 @@ def _report_tables(spark, args) -> report_jobs.ReportTables:
     return report_jobs.ReportTables(spark, args.reports, {"url": args.jdbc_url} if args.jdbc_url else None)
 
 
-def _report(spark, args) -> None:
-    if not args.job.endswith("_report"):
-        raise SystemExit(f"{args.job!r} is no report")
-    _find_job(args.job, (report_jobs,))(spark, args.data, tables=_report_tables(spark, args)).show(truncate=False)
-
-
-def _session_analysis(spark, args) -> None:
-    task = TaskParams(
+def _task(args) -> TaskParams:
+    """The task of the command line; filters that are not set let every session pass."""
+    flow = _list(args.flow, int)
+    return TaskParams(
         start_date=args.start_date,
         end_date=args.end_date,
         start_age=args.start_age,
@@ -80,12 +87,33 @@ def _session_analysis(spark, args) -> None:
         sex=_list(args.sex),
         keywords=_list(args.keywords),
         category_ids=_list(args.category_ids, int),
+        **({} if flow is None else {"target_page_flow": flow}),
     )
-    tables = _report_tables(spark, args)
+
+
+def _report(spark, args) -> None:
+    if not args.job.endswith("_report"):
+        raise SystemExit(f"{args.job!r} is no report")
+    job = _find_job(args.job, (report_jobs,))
+    filters = (args.start_date, args.end_date, args.start_age, args.end_age, args.professionals, args.cities, args.sex, args.keywords, args.category_ids)
+    if any(f is not None for f in filters) and not (args.start_date and args.end_date):
+        raise SystemExit("filters need --start-date and --end-date")
+    options = _given(
+        job, args.job, params=_task(args) if args.start_date else None, flow=_list(args.flow, int), n=args.sample_size, seed=args.seed
+    )
+    job(spark, args.data, tables=_report_tables(spark, args), **options).show(truncate=False)
+
+
+def _session_analysis(spark, args) -> None:
+    if not (args.start_date and args.end_date):
+        raise SystemExit("session-analysis needs --start-date and --end-date")
+    task, tables = _task(args), _report_tables(spark, args)
     if args.weekly:
-        report_jobs.weekly_task_history(spark, args.data, task, tables).show(truncate=False)
+        job, stored = report_jobs.weekly_task_history, args.stored_actions
     else:
-        report_jobs.run_session_analysis(spark, args.data, task, args.sample_size, args.seed, tables).show(truncate=False)
+        job, stored = report_jobs.run_session_analysis, None
+    options = _given(job, args.command, stored_actions=stored, n=args.sample_size, seed=args.seed)
+    job(spark, args.data, task, tables=tables, **options).show(truncate=False)
 
 
 def _ad_stream(spark, args) -> None:
@@ -117,25 +145,27 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the rows as Parquet here instead of showing them")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--target", help="where a job that stores a table keeps it")
 
     sa = sub.add_parser("session-analysis", help="run the five session reports of one task")
-    sa.add_argument("--data", required=True)
-    sa.add_argument("--start-date", required=True)
-    sa.add_argument("--end-date", required=True)
-    sa.add_argument("--start-age", type=int)
-    sa.add_argument("--end-age", type=int)
-    for name in ("professionals", "cities", "sex", "keywords", "category-ids"):
-        sa.add_argument(f"--{name}", help="comma list")
     sa.add_argument("--weekly", action="store_true", help="run every report for each seven days of the task")
-    sa.add_argument("--sample-size", type=int, default=session_jobs.SAMPLE_SIZE)
-    sa.add_argument("--seed", type=int, default=session_jobs.SAMPLE_SEED)
+    sa.add_argument("--stored-actions", help="action table that ingest_user_actions has stored, for --weekly")
 
     rp = sub.add_parser("report", help="append one report to its table")
     rp.add_argument("job")
-    rp.add_argument("--data", required=True)
     for command in (sa, rp):
+        command.add_argument("--data", required=True)
         command.add_argument("--reports", required=True, help="folder of the report tables")
         command.add_argument("--jdbc-url", help="database that the rows are also appended to")
+        command.add_argument("--start-date")
+        command.add_argument("--end-date")
+        command.add_argument("--start-age", type=int)
+        command.add_argument("--end-age", type=int)
+        for name in ("professionals", "cities", "sex", "keywords", "category-ids"):
+            command.add_argument(f"--{name}", help="comma list")
+        command.add_argument("--flow", help="comma list of the target flow's pages")
+        command.add_argument("--sample-size", dest="sample_size", type=int)
+        command.add_argument("--seed", type=int)
 
     st = sub.add_parser("ad-stream", help="run the ad-click stream job")
     st.add_argument("--state", required=True, help="shared folder for state tables and checkpoint")

@@ -142,9 +142,9 @@ def ingest_user_actions_to(spark: SparkSession, data_dir: str, target: str) -> i
     return unreadable
 
 
-def ingest_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the action log into a fresh table under the work folder and read it back."""
-    target = run_folder(spark, "user_visit_action")
+def ingest_user_actions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the action log into the table at ``target``, by default a new one in the work folder, and read it back."""
+    target = target or run_folder(spark, "user_visit_action")
     ingest_user_actions_to(spark, data_dir, target)
     return spark.read.schema(schemas.ACTIONS).parquet(target).select(*schemas.ACTIONS.fieldNames())
 

@@ -229,7 +229,13 @@ def run_stored_task(
 
 
 def run_weeks(
-    spark: SparkSession, data_dir: str, stored_actions: str, params: TaskParams, tables: ReportTables
+    spark: SparkSession,
+    data_dir: str,
+    stored_actions: str,
+    params: TaskParams,
+    tables: ReportTables,
+    n: int = SAMPLE_SIZE,
+    seed: int = SAMPLE_SEED,
 ) -> DataFrame:
     """Run every report for each seven days from the task's start date on; the last seven hold its end date.
 
@@ -240,7 +246,8 @@ def run_weeks(
     start = params.start_date
     while start <= params.end_date:
         end = start + dt.timedelta(days=6)
-        task_id = run_stored_task(spark, data_dir, stored_actions, replace(params, start_date=start, end_date=end), tables)
+        week = replace(params, start_date=start, end_date=end)
+        task_id = run_stored_task(spark, data_dir, stored_actions, week, tables, n, seed)
         runs.append((start, end, task_id))
         start = end + dt.timedelta(days=1)
     ids = [task_id for _, _, task_id in runs]
@@ -267,17 +274,25 @@ def run_weeks(
 
 
 def weekly_task_history(
-    spark: SparkSession, data_dir: str, params: TaskParams | None = None, tables: ReportTables | None = None
+    spark: SparkSession,
+    data_dir: str,
+    params: TaskParams | None = None,
+    tables: ReportTables | None = None,
+    stored_actions: str | None = None,
+    n: int = SAMPLE_SIZE,
+    seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """Store the action log as a typed table and run all reports week by week over it.
+    """Run all reports week by week over the typed action table at ``stored_actions``.
 
-    Without ``params`` the weeks cover all log dates, for users aged 20 to 50.
+    Without one, the action log of ``data_dir`` is stored first.  Without ``params`` the weeks cover
+    all log dates, for users aged 20 to 50.
     """
-    stored = run_folder(spark, "user_visit_action")
-    ingest_user_actions_to(spark, data_dir, stored)
+    if stored_actions is None:
+        stored_actions = run_folder(spark, "user_visit_action")
+        ingest_user_actions_to(spark, data_dir, stored_actions)
     if params is None:
-        first, last = src.read_stored_actions(spark, stored).agg(F.min("date"), F.max("date")).first()
+        first, last = src.read_stored_actions(spark, stored_actions).agg(F.min("date"), F.max("date")).first()
         if first is None:
             return spark.createDataFrame([], WEEKLY_HISTORY)
         params = replace(DEFAULT_TASK, start_date=first, end_date=last)
-    return run_weeks(spark, data_dir, stored, params, tables or ReportTables(spark))
+    return run_weeks(spark, data_dir, stored_actions, params, tables or ReportTables(spark), n, seed)
