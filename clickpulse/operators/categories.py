@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("click", "order", "pay")
@@ -118,13 +118,17 @@ def category_counts(actions: DataFrame) -> DataFrame:
     )
 
 
+def _popularity() -> list[Column]:
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+
+
 def top_categories(actions: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` categories by clicks, orders, payments (descending), then id.
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k merged once, so
     only ``k`` rows per task reach the final step; ranks are numbered on those.
     """
-    order = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+    order = _popularity()
     top = category_counts(actions).orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -152,17 +156,36 @@ def category_session_clicks(actions: DataFrame) -> DataFrame:
     )
 
 
-def top_sessions_per_category(clicks: DataFrame, k: int = 10) -> DataFrame:
-    """Per category, the ``k`` sessions with most clicks (ties by session id).
+def category_sessions(actions: DataFrame) -> DataFrame:
+    """Click, order and pay counts per (category, session).
+
+    Both top-ten reports follow from this table: category totals are its sums, and sessions are
+    ranked on its rows.
+    """
+    return (
+        actions.select("session_id", F.inline(_touch_array()))
+        .where(F.col("category_id").isNotNull())
+        .groupBy("category_id", "session_id")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in KINDS])
+    )
+
+
+def top_sessions_per_category(touches: DataFrame, categories: int = 10, k: int = 10) -> DataFrame:
+    """For each of the top ``categories``, the ``k`` sessions with most clicks (ties by session id).
 
-    ``clicks`` has ``category_id`` and ``session_id`` per click.  The
+    ``touches`` is :func:`category_sessions`.  It is used twice, for the totals and for the ranks, with all
+    its counts each time, so Spark computes and shuffles it once.  The
     ``row_number() <= k`` filter plans as a window group limit, applied before
     and after the shuffle, so each task forwards at most ``k`` rows per category.
     """
-    counts = clicks.groupBy("category_id", "session_id").agg(F.count(F.lit(1)).alias("click_count"))
+    counts = [f"{kind}_count" for kind in KINDS]
+    totals = touches.groupBy("category_id").agg(*[F.sum(c).alias(c) for c in counts])
+    top = totals.orderBy(*_popularity()).limit(categories).select("category_id")
+    clicked = touches.where((F.col("click_count") > 0) & (sum(F.col(c) for c in counts) > 0))
     w = Window.partitionBy("category_id").orderBy(F.desc("click_count"), F.asc("session_id"))
     return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        clicked.join(F.broadcast(top), "category_id", "left_semi")
+        .withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select("category_id", "rank", "session_id", "click_count")
     )

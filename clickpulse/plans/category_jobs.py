@@ -118,7 +118,8 @@ FROM ({normalized_actions()}) WHERE click_category_id IS NOT NULL GROUP BY 1, 2
 
 
 def cohort_top_sessions(spark: SparkSession, data_dir: str, params=DEFAULT_TASK, k: int = TOP_K) -> DataFrame:
-    return categories.top_sessions_per_category(cohort_top_category_clicks(spark, data_dir, params), k)
+    touches = categories.category_sessions(task_cohort_actions(spark, data_dir, params))
+    return categories.top_sessions_per_category(touches, TOP_K, k)
 
 
 def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,8 +90,8 @@ class SessionTask:
         return categories.top_categories(self.actions, TOP_K).drop("rank")
 
     def top_sessions(self) -> DataFrame:
-        clicks = categories.top_category_clicks(self.actions, categories.top_categories(self.actions, TOP_K))
-        return categories.top_sessions_per_category(clicks, TOP_K).select("category_id", "session_id", "click_count")
+        touches = categories.category_sessions(self.actions)
+        return categories.top_sessions_per_category(touches, TOP_K, TOP_K).select("category_id", "session_id", "click_count")
 
     def reports(self, n: int, seed: int) -> dict[str, DataFrame]:
         """Rows of all session reports by table name."""

@@ -93,7 +93,8 @@ def test_top_categories_and_sessions(actions, users):
     top = categories.top_categories(cohort_actions, 10)
     assert [tuple(r) for r in top.collect()] == [(1, 11, 2, 2, 0), (2, 1, 2, 1, 0), (3, 7, 0, 0, 1)]
     clicks = categories.top_category_clicks(cohort_actions, top)
-    ranked = categories.top_sessions_per_category(clicks, 10)
+    assert sorted((r.category_id, r.session_id) for r in clicks.collect()) == [(1, "s1"), (1, "s2"), (11, "s1"), (11, "s2")]
+    ranked = categories.top_sessions_per_category(categories.category_sessions(cohort_actions), 10)
     assert sorted(tuple(r) for r in ranked.collect()) == [
         (1, 1, "s1", 1),
         (1, 2, "s2", 1),
