@@ -19,9 +19,10 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -49,6 +50,8 @@ PACKS = (
 # Punctuation at which a word ends; "'" may go on with it, and "|" stands inside special tokens.
 _ENDS_WORD = np.zeros(256, dtype=bool)
 _ENDS_WORD[list(b"!#$%&*+,-./:;?")] = True
+_BYTES = np.arange(256, dtype=np.uint8)
+_IN_WORD = ~is_gap(_BYTES) & (_BYTES < 128)
 
 
 class Encoder:
@@ -62,37 +65,51 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty cache: numbers of known pieces by hash, and each one's place in ``ids`` and number of ids."""
+        self.numbers: dict[int, int] = {}
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.begins = self.counts = np.zeros(0, dtype=np.int64)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text, with END_ID behind them; null is an empty text."""
         data, offsets = text_bytes(texts)
         after = np.append(data[1:], 0)
         # Letters from U+00C0 to U+00FF start with byte 0xC3; other characters beyond ASCII may be spaces.
-        spaces = (data == 32) & (((after > 32) & (after < 127)) | (after == 0xC3))
-        marks = _ENDS_WORD[data[1:]] & ~is_gap(data[:-1]) & (data[:-1] < 128)
-        spaces[1:] |= marks
-        edges = np.union1d(np.flatnonzero(spaces), offsets)
-        hashes, first, piece = np.unique(hashed_pieces(data, edges), return_index=True, return_inverse=True)
-        ids = self._ids(hashes.tolist(), data, edges[first], edges[first + 1])
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, counts.sum())
-        sizes = counts[piece]
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        begins[:-1] = (data == 32) & (((after > 32) & (after < 127)) | (after == 0xC3))
+        begins[1:-1] |= _ENDS_WORD[data[1:]] & _IN_WORD[data[:-1]]
+        begins[offsets] = True
+        edges = np.flatnonzero(begins)
+        piece, hashes = pd.factorize(hashed_pieces(data, edges))
+        first = np.empty(len(hashes), dtype=np.int64)
+        # Written from the last piece to the first, so the first of equal ones stays.
+        first[piece[::-1]] = np.arange(len(piece) - 1, -1, -1)
+        known = self._numbered(hashes, data, edges[first], edges[first + 1])[piece]
+        sizes = self.counts[known]
         ends = np.cumsum(sizes)
-        begins = (np.cumsum(counts) - counts)[piece]
-        tokens = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)]
+        tokens = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.begins[known] - ends + sizes, sizes)]
         total = np.concatenate([[0], ends])[np.searchsorted(edges, offsets)]
         return [np.append(tokens[a:b], np.uint32(END_ID)) for a, b in zip(total[:-1], total[1:], strict=True)]
 
-    def _ids(self, hashes: list[int], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = [k for k, h in enumerate(hashes) if h not in self.known]
+    def _numbered(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The pieces' numbers in the cache; new ones are encoded."""
+        if len(self.numbers) > CACHED_PIECES:
+            self._forget()
+        found = np.fromiter(map(self.numbers.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+        new = np.flatnonzero(found < 0)
         raw = data.tobytes()
-        texts = [raw[starts[k] : ends[k]].decode() for k in new]
-        for k, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[hashes[k]] = encoding.ids
-        return [self.known[h] for h in hashes]
+        texts = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        found[new] = np.arange(len(self.counts), len(self.counts) + len(new))
+        self.numbers.update(zip(hashes[new].tolist(), found[new].tolist(), strict=True))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, counts.sum())])
+        return found
 
 
 @lru_cache(maxsize=1)
