@@ -8,7 +8,7 @@ from clickpulse.functions.actions import normalize_actions
 from clickpulse.operators import sampling, sessions
 from clickpulse.params import TaskParams
 from clickpulse.plans.sqltext import normalized_actions, session_summary
-from clickpulse.session import prepare
+from clickpulse.session import prepare, work_root
 from clickpulse.sources import tables as src
 
 # The standing monthly task: log dates of March 2024, users aged 20 to 50.
@@ -213,7 +213,12 @@ FROM p
 
 
 def task_sample(spark: SparkSession, data_dir: str, params=DEFAULT_TASK, n: int = SAMPLE_SIZE, seed=SAMPLE_SEED):
-    c = cohort(spark, data_dir, params)
+    """A random sample of the task's cohort, with each start hour's share.
+
+    The cohort is built once and kept in the shared work folder: its hours are counted before it is sampled.
+    """
+    work_root(spark)
+    c = cohort(spark, data_dir, params).checkpoint(eager=True)
     quotas = sampling.sample_quotas(sessions.sessions_per_hour(c), n)
     return sampling.sample_sessions(c, quotas, seed)
 
@@ -223,8 +228,8 @@ def sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_session_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    sample = task_sample(spark, data_dir)
-    return sampling.sample_session_details(task_cohort_actions(spark, data_dir), sample)
+    # Sampled sessions are in the cohort, so their actions need no other filter than the task's dates.
+    return sampling.sample_session_details(task_actions(spark, data_dir), task_sample(spark, data_dir))
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
