@@ -78,7 +78,7 @@ class AdTables:
 
     @property
     def province_top3(self) -> StoredTable:
-        return StoredTable(self.spark, self._path("ad_province_top3"), PROVINCE_TOP3, _by_province())
+        return StoredTable(self.spark, self._path("ad_province_top3"), PROVINCE_TOP3, _by_day())
 
     @property
     def trend(self) -> CountTable:
@@ -172,8 +172,8 @@ def _ad_report_steps(tables: AdTables, kept: DataFrame, version: int, touched: l
         stat = tables.ad_stat.read(before=version + 1, within=touched)
         groups = delta.select(*ads.PROVINCE_GROUP).distinct()
         new_top = ads.ad_province_top3(stat.join(groups, list(ads.PROVINCE_GROUP), "left_semi"))
-        old_top = tables.province_top3.read(before=version, within=touched)
-        tables.province_top3.replace(ads.replace_groups(old_top, new_top, ads.PROVINCE_GROUP), version, within=touched)
+        old_top = tables.province_top3.read(before=version, within=_days(touched))
+        tables.province_top3.replace(ads.replace_groups(old_top, new_top, ads.PROVINCE_GROUP), version, within=_days(touched))
 
     def trend() -> None:
         tables.trend.add(ads.ad_click_trend(kept), version)
