@@ -4,26 +4,30 @@
 2. The minima of many universal hash functions over a set, in bands of a few, give the
    set's band keys.  Two sets with a similarity of 0.8 share no key with a probability
    of 5e-8.
-3. Texts that share a key are linked to the smallest one with that key, and connected
-   components of these links are the groups to compare.
-4. Within a group, all sets are compared exactly, in blocks of bounded size: the
-   product of a block's membership matrix with itself counts what two sets share.
-   A block returns a spanning forest of its links, not the pairs.
+3. Texts that share a key are verified by signature, a byte of each minimum: only those
+   that agree in about as many bytes as similar sets do are linked.  Connected components
+   of these links are the groups to compare.
+4. Within a group, all sets are compared exactly: the product of their membership
+   matrix with itself counts what two sets share.
 5. Connected components of the confirmed links are the result.
+
+Steps 3 and 4 work in blocks of bounded size, every two of which meet in a task of their
+own, and return a spanning forest of the links, not the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
-from clickpulse.llm.tables import read_documents, stored, with_bounded_broadcast
+from clickpulse.llm.tables import read_documents, stored
 from clickpulse.llm.words import hashed_words, mix, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -31,6 +35,7 @@ SIMILAR_PERCENT = 80
 BANDS = 32
 ROWS = 4
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 22
 COLUMNS = 4096
 
 _SIGNED = np.int64
@@ -48,45 +53,67 @@ def _distinct(words: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndar
     return [np.unique(all_of[at[k] : at[k + 1]]) for k in range(len(at) - 1)]
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of BANDS keys for each non-empty set; equal minima in a band give equal keys."""
+def band_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each non-empty set, a row of BANDS keys and its signature of one byte for each minimum.
+
+    Equal minima in a band give equal keys.
+    """
     starts = np.cumsum([0, *map(len, sets[:-1])])
     low = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     factors, shifts = _universal(BANDS * ROWS)
     keys = np.empty((BANDS, len(sets)), dtype=np.uint64)
+    signature = np.empty((BANDS * ROWS, len(sets)), dtype=np.uint8)
     for band in range(BANDS):
         key = np.full(len(sets), band + 1, dtype=np.uint64)
         for k in range(band * ROWS, (band + 1) * ROWS):
-            key = mix(key ^ np.minimum.reduceat(low * factors[k] + shifts[k], starts))
+            least = np.minimum.reduceat(low * factors[k] + shifts[k], starts)
+            key = mix(key ^ least)
+            signature[k] = mix(least.astype(np.uint64)).astype(np.uint8)
         keys[band] = key
-    return keys.T.view(_SIGNED)
+    return keys.T.view(_SIGNED), np.ascontiguousarray(signature.T)
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """_row, doc_id, number of distinct shingles, the set's digest and its band keys (null without words)."""
+    """_row, doc_id, number of distinct shingles, the set's digest, band keys and signature (null without words)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most_bytes=1 << 19):
                 sets = _distinct(*hashed_words(part.column("text"), lower=True), shingle_words)
                 full = [s for s in sets if len(s)]
-                keys = iter(band_keys(full)) if full else iter(())
+                keys = iter(zip(*band_keys(full), strict=True)) if full else iter(())
+                sketches = [next(keys) if len(s) else (None, None) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("_row"),
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                        pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                        pa.array([bands for bands, _ in sketches], pa.list_(pa.int64())),
+                        pa.array([None if own is None else own.tobytes() for _, own in sketches], pa.binary()),
                     ],
-                    ["_row", "doc_id", "n_shingles", "digest", "bands"],
+                    ["_row", "doc_id", "n_shingles", "digest", "bands", "signature"],
                 )
 
     return docs.select("_row", F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "_row long, doc_id long, n_shingles long, digest binary, bands array<long>"
+        rows, "_row long, doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"
     )
 
 
+def _forest(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between ``ids`` that connect what the matrix ``linked`` connects."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(ids))
+    while True:
+        lower = np.where(linked, label[None, :], len(ids)).min(axis=1)
+        lower = np.minimum(lower, lower[lower])
+        if (lower == label).all():
+            break
+        label = lower
+    moved = np.flatnonzero(label != np.arange(len(ids)))
+    return ids[moved], ids[label[moved]]
+
+
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between ``ids`` that connect exactly the ids whose sets are linked by similarity."""
     sizes = np.array([len(s) for s in sets])
@@ -104,29 +131,71 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tup
         member = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - at)), dtype=np.float32)
         member[owner[lo:hi], column[lo:hi] - at] = 1
         common += member @ member.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        lower = np.where(linked, label[None, :], len(sets)).min(axis=1)
-        lower = np.minimum(lower, lower[lower])
-        if (lower == label).all():
-            break
-        label = lower
-    moved = np.flatnonzero(label != np.arange(len(sets)))
-    return ids[moved], ids[label[moved]]
+    return _forest(ids, 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+
+
+def least_agreement(percent: int) -> int:
+    """Bytes in which signatures of sets with this similarity agree, but for one pair in ten million."""
+    n, share = BANDS * ROWS, percent / 100
+    return max(1, int(n * share - 5.5 * sqrt(n * share * (1 - share))))
+
+
+def agreeing_links(ids: np.ndarray, signatures: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between ``ids`` that connect those whose signatures agree in ``least`` bytes or more."""
+    linked = np.empty((len(ids), len(ids)), dtype=bool)
+    for k, own in enumerate(signatures):
+        linked[k] = np.count_nonzero(signatures == own, axis=1) >= least
+    return _forest(ids, linked)
+
+
+def likely_links(texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between ``texts`` (node, bands, signature) that share a band key and pass the signature test."""
+    keys = texts.select("node", F.explode("bands").alias("key"))
+    buckets = (
+        keys.groupBy("key")
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("least"))
+        .where("n > 1")
+        # Near copies meet under many keys; one of them will do for each set of members.
+        .groupBy("n", "members", "least")
+        .agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    members = keys.join(buckets, "key").join(texts.select("node", "signature"), "node")
+    least = least_agreement(percent)
+
+    def compare(table: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(table.num_rows, -1)
+        a, b = agreeing_links(table.column("node").to_numpy(), signatures, least)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    met = _met(members.withColumn("own", _block())).select("key", "i", "j", "node", "signature")
+    return met.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+
+
+def _met(members: DataFrame) -> DataFrame:
+    """``members`` once for each pair of blocks (i, j) that holds their ``own`` one; a single block meets itself."""
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
+    )
+    return members.withColumn("other", F.explode(others)).withColumns(
+        {"i": F.least("own", "other"), "j": F.greatest("own", "other")}
+    )
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (a, b) between rows of the same group (node, component) whose sets are similar.
+    """Links (a, b) between rows of the same group (node, component, n_shingles) whose sets are similar.
 
-    Groups of more than BLOCK documents are cut into blocks, and every two blocks meet
-    in a task of their own.
+    Groups of more than BLOCK documents or BLOCK_SHINGLES shingles are cut into blocks.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = groups.groupBy("component").agg(blocks.alias("blocks"))
+    placed = groups.join(sizes, "component").select("node", "component", "blocks", _block().alias("own"))
     texts = docs.select(F.col("_row").alias("node"), "text")
-    members = texts.join(with_bounded_broadcast(stored(placed, "groups")), "node")
+    members = texts.join(placed.hint("shuffle_hash"), "node")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,19 +209,13 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, perc
     sets = members.select("node", "component", "blocks", "own", "text").mapInArrow(
         rows, "node long, component long, blocks int, own int, shingles binary"
     )
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
-    )
-    met = sets.withColumn("other", F.explode(others)).withColumns(
-        {"i": F.least("own", "other"), "j": F.greatest("own", "other")}
-    )
 
     def compare(table: pa.Table) -> pa.Table:
         values = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
         a, b = spanning_links(table.column("node").to_numpy(), values, percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return met.select("component", "i", "j", "node", "shingles").groupBy("component", "i", "j").applyInArrow(
+    return _met(sets).select("component", "i", "j", "node", "shingles").groupBy("component", "i", "j").applyInArrow(
         compare, "a long, b long"
     )
 
@@ -168,13 +231,12 @@ def _judged(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     # The smallest doc_id comes first, then the first row with it; null ids come last.
     best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     firsts = drawn.where("digest is not null").groupBy("digest").agg(
-        F.min(best).alias("best"), F.min_by("bands", "_row").alias("bands"), F.count("*").alias("copies")
+        F.min(best).alias("best"),
+        F.min_by(F.struct("bands", "signature", "n_shingles"), "_row").alias("set"),
+        F.count("*").alias("copies"),
     )
-    firsts = stored(firsts.withColumn("node", F.col("best._row")), "texts")
-    keys = firsts.select("node", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("most")).where("most > hub")
-    near = keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(near)
+    firsts = stored(firsts.select("digest", "best", "copies", "set.*", F.col("best._row").alias("node")), "texts")
+    groups = connected_components(likely_links(firsts, percent)).join(firsts.select("node", "n_shingles"), "node")
     links = confirmed_links(docs, groups, shingle_words, percent)
     components = connected_components(links)
     linked = firsts.select("node", "best").join(components, "node")
@@ -212,8 +274,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     """``docs`` with one row of each group of near duplicates, one with the smallest doc_id."""
     numbered = _numbered(docs)
     found = _judged(numbered, shingle_words, percent).where(~F.col("kept")).select("_row")
-    copies = with_bounded_broadcast(stored(found, "copies"))
-    return numbered.join(copies, "_row", "left_anti").drop("_row")
+    return numbered.join(found.hint("shuffle_hash"), "_row", "left_anti").drop("_row")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

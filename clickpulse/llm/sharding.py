@@ -19,7 +19,7 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.tables import read_documents, small_table, stored, with_bounded_broadcast
+from clickpulse.llm.tables import read_documents, small_table
 
 SHARDS = 40
 POINTS_PER_SHARD = 64
@@ -125,9 +125,8 @@ def assign_shards_in_order(docs: DataFrame, **options) -> DataFrame:
     slots = dealt.select(
         F.xxhash64("_file").alias("_file"), "_at", "shard", (F.row_number().over(order) - F.lit(1)).cast("long").alias("slot")
     )
-    numbers = with_bounded_broadcast(stored(slots, "slots"))
     placed = docs.withColumns(at | {"_file": F.xxhash64(at["_file"])}).drop("shard", "slot")
-    return placed.join(numbers, ["_file", "_at"]).drop("_file", "_at")
+    return placed.join(slots.hint("shuffle_hash"), ["_file", "_at"]).drop("_file", "_at")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

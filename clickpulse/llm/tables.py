@@ -37,13 +37,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def with_bounded_broadcast(numbers: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """``numbers``, broadcast in joins if it has ``most_rows`` rows at most.
-
-    It must have a few columns of numbers only, so the bound on rows is one on bytes.
-    Beyond it the join shuffles both sides, with the same result.
-    """
-    small = numbers.limit(most_rows + 1).count() <= most_rows
-    return F.broadcast(numbers) if small else numbers
