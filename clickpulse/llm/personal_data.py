@@ -16,6 +16,7 @@ from clickpulse.llm.tables import read_documents
 
 CONTEXT_CHARS = 40
 LEAST_SCORE = 0.6
+SUM_BLOCK = 256
 
 
 def _digits(text: Column) -> Column:
@@ -118,6 +119,25 @@ def _bound(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def running_sums(values: Column) -> Column:
+    """Sums of the first 1, 2, ... n integers of an array.
+
+    Spark copies an array to add to it, so sums are made in blocks: first of whole
+    blocks, then within each.
+    """
+
+    def sums(parts: Column, start: Column) -> Column:
+        return F.aggregate(parts, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, n: a + n))
+        within = lambda starts: F.transform(blocks, lambda block, k: F.slice(sums(block, starts[k]), 2, SUM_BLOCK))
+        return F.flatten(_bound(sums(totals, F.lit(0)), within))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(SUM_BLOCK))
+    return _bound(F.transform(firsts, lambda k: F.slice(values, k, F.lit(SUM_BLOCK))), joined)
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """Array of (kind, start, end, score) of the kind's confirmed spans, by start; end is exclusive."""
     span = "array<struct<kind: string, start: int, end: int, score: double>>"
@@ -126,12 +146,8 @@ def spans_of(text: Column, kind: Kind) -> Column:
         return _bound(F.split(text, kind.pattern, -1), lambda gaps: placed(hits, gaps))
 
     def placed(hits: Column, gaps: Column) -> Column:
-        ends = F.aggregate(
-            F.zip_with(hits, F.slice(gaps, 1, F.size(hits)), lambda hit, gap: F.length(hit) + F.length(gap)),
-            F.array(F.lit(0)),
-            lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)),
-        )
-        return _bound(ends, lambda ends: F.transform(hits, lambda hit, i: scored(hit, i, ends, gaps)))
+        lengths = F.zip_with(hits, F.slice(gaps, 1, F.size(hits)), lambda hit, gap: F.length(hit) + F.length(gap))
+        return _bound(_bound(lengths, running_sums), lambda ends: F.transform(hits, lambda hit, i: scored(hit, i, ends, gaps)))
 
     def scored(hit: Column, i: Column, ends: Column, gaps: Column) -> Column:
         near = F.lower(F.concat_ws(" ", F.right(gaps[i], F.lit(CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))))
@@ -142,7 +158,7 @@ def spans_of(text: Column, kind: Kind) -> Column:
         )
         score = F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 2)
         keep = kind.confirmed(hit) & (F.lit(kind.sure) | (score >= LEAST_SCORE))
-        end = ends[i + 1]
+        end = ends[i]
         return F.when(
             keep,
             F.struct(F.lit(kind.name).alias("kind"), (end - F.length(hit)).alias("start"), end.alias("end"), score.alias("score")),
