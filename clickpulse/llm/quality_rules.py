@@ -16,13 +16,13 @@ from clickpulse.llm.tables import read_documents
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 
-# Very frequent words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in is was for that with be have "
-    "le la les de des et un une est que "
-    "der die das und ein eine von zu den ist "
-    "el los las y en es por con una del"
-).split()
+# Very frequent words by language.
+STOP_WORDS = {
+    "en": "the of and to in is was for that with be have",
+    "fr": "le la les de des et un une est que",
+    "de": "der die das und ein eine von zu den ist",
+    "es": "el los las y en es por con una del",
+}
 
 # Measure, least and greatest accepted value, and the number of words from which the rule applies.
 RULES = (
@@ -76,7 +76,7 @@ def measures(text: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(" ".join(STOP_WORDS.values()).split()))).cast("long").alias("n_stop_words"),
             _bound(F.transform(words, lambda w: F.xxhash64(w)), repeated_words).alias("n_repeat_words"),
         )
 
@@ -92,9 +92,13 @@ def judge_quality(docs: DataFrame, rules=RULES) -> DataFrame:
     """``docs`` with ``quality``: the measured counts, and ``failed``, the names of all broken rules.
 
     A null text is an empty one.  A document without words fails the rule on
-    ``n_words``.  Each row is judged by itself.  A column named quality is replaced.
+    ``n_words``.  The rule on stop words leaves out texts whose ``lang`` is a language
+    without a list of them; it applies where ``lang`` is null or no column.  Each row is
+    judged by itself.  A column named quality is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    applies = {"stop_word_ratio": F.coalesce(lang.isin(list(STOP_WORDS)), F.lit(True))}
 
     def judged(m: Column) -> Column:
         words, lines = m["words"], m["lines"]
@@ -108,7 +112,7 @@ def judge_quality(docs: DataFrame, rules=RULES) -> DataFrame:
             "repeat_word_ratio": words["n_repeat_words"] / n,
         }
         broken = [
-            F.when((words["n_words"] >= since) & ~values[name].between(least, most), F.lit(name))
+            F.when(applies.get(name, F.lit(True)) & (words["n_words"] >= since) & ~values[name].between(least, most), F.lit(name))
             for name, least, most, since in rules
         ]
         return F.struct(
@@ -126,7 +130,7 @@ def judge_quality(docs: DataFrame, rules=RULES) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, whether it is too short or repeats itself too much, and the verdict of all rules."""
-    judged = judge_quality(read_documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "quality")
+    judged = judge_quality(read_documents(spark, data_dir)).select("doc_id", "quality")
     quality = F.col("quality")
     failed = quality["failed"]
     too_short = quality["n_words"] < 10
