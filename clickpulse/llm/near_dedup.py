@@ -274,7 +274,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     """``docs`` with one row of each group of near duplicates, one with the smallest doc_id."""
     numbered = _numbered(docs)
     found = _judged(numbered, shingle_words, percent).where(~F.col("kept")).select("_row")
-    return numbered.join(found.hint("shuffle_hash"), "_row", "left_anti").drop("_row")
+    return numbered.join(stored(found, "copies"), "_row", "left_anti").drop("_row")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
