@@ -1,12 +1,12 @@
 """Near-duplicate documents by MinHash signatures and exact comparison of shingle sets.
 
 1. Every text becomes its set of word shingles.  Equal sets are one text from here on.
-2. The minima of many universal hash functions over a set, in bands of a few, give the
-   set's band keys.  Two sets with a similarity of 0.8 share no key with a probability
-   of 5e-8.
-3. Texts that share a key are verified by signature, a byte of each minimum: only those
-   that agree in about as many bytes as similar sets do are linked.  Connected components
-   of these links are the groups to compare.
+2. The minima of many universal hash functions over a set, two bytes of each, are its
+   signature, and bands of a few minima are its band keys.  Two sets with a similarity of
+   0.8 share no key with a probability of 5e-8.
+3. Texts that share a key are verified by signature: only those that agree in about as
+   many minima as similar sets do are linked.  Connected components of these links are
+   the groups to compare.
 4. Within a group, all sets are compared exactly: the product of their membership
    matrix with itself counts what two sets share.
 5. Connected components of the confirmed links are the result.
@@ -38,8 +38,6 @@ BLOCK = 512
 BLOCK_SHINGLES = 1 << 22
 COLUMNS = 4096
 
-_SIGNED = np.int64
-
 
 def _universal(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Odd factors and shifts of ``n`` hash functions a * x + b modulo 2^32."""
@@ -53,50 +51,47 @@ def _distinct(words: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndar
     return [np.unique(all_of[at[k] : at[k + 1]]) for k in range(len(at) - 1)]
 
 
-def band_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each non-empty set, a row of BANDS keys and its signature of one byte for each minimum.
-
-    Equal minima in a band give equal keys.
-    """
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row for each non-empty set, with two bytes of its least value under each hash function."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
     low = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    factors, shifts = _universal(BANDS * ROWS)
-    keys = np.empty((BANDS, len(sets)), dtype=np.uint64)
-    signature = np.empty((BANDS * ROWS, len(sets)), dtype=np.uint8)
-    for band in range(BANDS):
-        key = np.full(len(sets), band + 1, dtype=np.uint64)
-        for k in range(band * ROWS, (band + 1) * ROWS):
-            least = np.minimum.reduceat(low * factors[k] + shifts[k], starts)
-            key = mix(key ^ least)
-            signature[k] = mix(least.astype(np.uint64)).astype(np.uint8)
-        keys[band] = key
-    return keys.T.view(_SIGNED), np.ascontiguousarray(signature.T)
+    found = np.empty((BANDS * ROWS, len(sets)), dtype=np.uint16)
+    for k, (factor, shift) in enumerate(zip(*_universal(BANDS * ROWS), strict=True)):
+        found[k] = mix(np.minimum.reduceat(low * factor + shift, starts).astype(np.uint64)).astype(np.uint16)
+    return np.ascontiguousarray(found.T)
+
+
+def band_keys(signature: str) -> Column:
+    """Array of BANDS keys; equal minima in a band give equal keys."""
+    size = 2 * ROWS
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+        lambda band: F.xxhash64(band, F.substring(F.col(signature), band * size + 1, F.lit(size))),
+    )
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """_row, doc_id, number of distinct shingles, the set's digest, band keys and signature (null without words)."""
+    """_row, doc_id, number of distinct shingles, the set's digest and its signature (null without words)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most_bytes=1 << 19):
                 sets = _distinct(*hashed_words(part.column("text"), lower=True), shingle_words)
                 full = [s for s in sets if len(s)]
-                keys = iter(zip(*band_keys(full), strict=True)) if full else iter(())
-                sketches = [next(keys) if len(s) else (None, None) for s in sets]
+                drawn = iter(signatures(full)) if full else iter(())
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("_row"),
                         part.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                        pa.array([bands for bands, _ in sketches], pa.list_(pa.int64())),
-                        pa.array([None if own is None else own.tobytes() for _, own in sketches], pa.binary()),
+                        pa.array([next(drawn).tobytes() if len(s) else None for s in sets], pa.binary()),
                     ],
-                    ["_row", "doc_id", "n_shingles", "digest", "bands", "signature"],
+                    ["_row", "doc_id", "n_shingles", "digest", "signature"],
                 )
 
     return docs.select("_row", F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "_row long, doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"
+        rows, "_row long, doc_id long, n_shingles long, digest binary, signature binary"
     )
 
 
@@ -135,22 +130,22 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tup
 
 
 def least_agreement(percent: int) -> int:
-    """Bytes in which signatures of sets with this similarity agree, but for one pair in ten million."""
+    """Minima in which signatures of sets with this similarity agree, but for one pair in ten million."""
     n, share = BANDS * ROWS, percent / 100
     return max(1, int(n * share - 5.5 * sqrt(n * share * (1 - share))))
 
 
-def agreeing_links(ids: np.ndarray, signatures: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between ``ids`` that connect those whose signatures agree in ``least`` bytes or more."""
+def agreeing_links(ids: np.ndarray, drawn: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between ``ids`` that connect those whose signatures agree in ``least`` minima or more."""
     linked = np.empty((len(ids), len(ids)), dtype=bool)
-    for k, own in enumerate(signatures):
-        linked[k] = np.count_nonzero(signatures == own, axis=1) >= least
+    for k, own in enumerate(drawn):
+        linked[k] = np.count_nonzero(drawn == own, axis=1) >= least
     return _forest(ids, linked)
 
 
 def likely_links(texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between ``texts`` (node, bands, signature) that share a band key and pass the signature test."""
-    keys = texts.select("node", F.explode("bands").alias("key"))
+    """Links (a, b) between ``texts`` (node, signature) that share a band key and pass the signature test."""
+    keys = texts.select("node", F.explode(band_keys("signature")).alias("key"))
     buckets = (
         keys.groupBy("key")
         .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("least"))
@@ -164,8 +159,8 @@ def likely_links(texts: DataFrame, percent: int) -> DataFrame:
     least = least_agreement(percent)
 
     def compare(table: pa.Table) -> pa.Table:
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(table.num_rows, -1)
-        a, b = agreeing_links(table.column("node").to_numpy(), signatures, least)
+        drawn = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(table.num_rows, -1)
+        a, b = agreeing_links(table.column("node").to_numpy(), drawn, least)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     met = _met(members.withColumn("own", _block())).select("key", "i", "j", "node", "signature")
@@ -232,7 +227,7 @@ def _judged(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     firsts = drawn.where("digest is not null").groupBy("digest").agg(
         F.min(best).alias("best"),
-        F.min_by(F.struct("bands", "signature", "n_shingles"), "_row").alias("set"),
+        F.min_by(F.struct("signature", "n_shingles"), "_row").alias("set"),
         F.count("*").alias("copies"),
     )
     firsts = stored(firsts.select("digest", "best", "copies", "set.*", F.col("best._row").alias("node")), "texts")

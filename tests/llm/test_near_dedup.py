@@ -33,7 +33,7 @@ def test_similar_pairs_pass_the_signature_test_and_boilerplate_does_not():
     for _ in range(300):
         pool = rng.integers(0, 2**63, 1000, dtype=np.uint64)
         # 800 of 1000 shingles shared, and 300 of 1000.
-        _, ours = near_dedup.band_keys([pool[:900], pool[100:], np.concatenate([pool[:300], pool[300:650]]), np.concatenate([pool[:300], pool[650:]])])
+        ours = near_dedup.signatures([pool[:900], pool[100:], np.concatenate([pool[:300], pool[300:650]]), np.concatenate([pool[:300], pool[650:]])])
         similar += len(near_dedup.agreeing_links(np.arange(2), ours[:2], least)[0])
         alike += len(near_dedup.agreeing_links(np.arange(2), ours[2:], least)[0])
     assert (similar, alike) == (300, 0)
