@@ -32,6 +32,16 @@ def parse_id_list(text: Column) -> Column:
     return F.when(F.size(ids) > 0, ids)
 
 
+def spread_repeats(raw: DataFrame) -> DataFrame:
+    """Raw rows dealt out by session and time, so that identical ones meet in one task.
+
+    For use before identical rows are merged or counted.  Spark would otherwise merge within
+    each file split first; as few rows repeat, that holds nearly the whole split in memory
+    and shuffles no less.
+    """
+    return raw.repartition("session_id", "action_time")
+
+
 def normalize_actions(raw: DataFrame) -> DataFrame:
     """Type the raw log: one output row per input row, repeats kept.
 

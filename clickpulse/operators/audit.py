@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.actions import parse_action_time
+from clickpulse.functions.actions import parse_action_time, spread_repeats
 
 MEASURES = (
     "row_count",
@@ -33,7 +33,7 @@ def action_log_audit(raw: DataFrame, users: DataFrame, products: DataFrame, citi
     rows is one row in each join.
     """
     time = parse_action_time(F.col("action_time"))
-    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("n"))
+    rows = spread_repeats(raw).groupBy(*raw.columns).agg(F.count("*").alias("n"))
     whole = rows.groupBy("date").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.col("n") - 1).alias("repeated_rows"),

@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.functions.actions import normalize_actions
+from clickpulse.functions.actions import normalize_actions, spread_repeats
 from clickpulse.operators import attribution, audit, behaviour, forecast
 from clickpulse.plans import ad_jobs
 from clickpulse.plans.action_jobs import typed_actions
@@ -27,7 +27,7 @@ TIMED_ONCE_SQL = f"SELECT * FROM ({ONCE_SQL}) WHERE action_time IS NOT NULL"
 
 def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: views, entries, exits, bounces and time spent."""
-    return behaviour.page_engagement(normalize_actions(src.read_raw_actions(prepare(spark), data_dir).distinct()))
+    return behaviour.page_engagement(normalize_actions(spread_repeats(src.read_raw_actions(prepare(spark), data_dir)).distinct()))
 
 
 PAGE_ENGAGEMENT_SQL = f"""
@@ -47,7 +47,7 @@ FROM w GROUP BY page_id
 def search_term_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search term: searches, sessions, and the sessions that click and pay afterwards."""
     raw = src.read_raw_actions(prepare(spark), data_dir)
-    searches = normalize_actions(raw.where("search_keyword is not null").distinct())
+    searches = normalize_actions(spread_repeats(raw.where("search_keyword is not null")).distinct())
     return behaviour.search_term_results(searches, normalize_actions(raw))
 
 
@@ -133,8 +133,8 @@ FROM t JOIN d USING (date) GROUP BY date
 
 def ad_payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad: clicks, and the payments of users whose last click before paying was on it."""
-    raw = src.read_raw_actions(prepare(spark), data_dir).where("pay_category_ids is not null").distinct()
-    payments = normalize_actions(raw).where("pay_category_ids is not null and action_time is not null")
+    raw = src.read_raw_actions(prepare(spark), data_dir).where("pay_category_ids is not null")
+    payments = normalize_actions(spread_repeats(raw).distinct()).where("pay_category_ids is not null and action_time is not null")
     return attribution.ad_payment_attribution(ad_jobs.drop_blacklisted_clicks(spark, data_dir), payments)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpulse.plans import action_jobs, ad_jobs, area_jobs, category_jobs, funnel_jobs, session_jobs
+from clickpulse.plans import action_jobs, ad_jobs, area_jobs, behaviour_jobs, category_jobs, funnel_jobs, session_jobs
 
 
 def _plan(df) -> str:
@@ -57,3 +57,9 @@ def test_session_funnel_reads_the_log_twice(spark, sf_small):
     df = funnel_jobs.session_funnel_by_hour(spark, sf_small)
     df.collect()
     assert _plan(df).split("Initial Plan")[0].count("FileScan") <= 2
+
+
+def test_repeated_rows_are_merged_after_the_shuffle(spark, sf_small):
+    for job in (behaviour_jobs.page_engagement, behaviour_jobs.search_term_results):
+        before_shuffle = _plan(job(spark, sf_small)).split("FileScan")[0].rsplit("Exchange", 1)[1]
+        assert "Aggregate" not in before_shuffle
