@@ -111,10 +111,12 @@ def category_counts(actions: DataFrame) -> DataFrame:
     categories, but done as one aggregation over the touches: one shuffle by
     category instead of three aggregations and three joins.
     """
-    return (
-        category_events(actions)
-        .groupBy("category_id")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in KINDS])
+    return _kind_counts(category_events(actions))
+
+
+def _kind_counts(touches: DataFrame) -> DataFrame:
+    return touches.groupBy("category_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in KINDS]
     )
 
 
@@ -157,35 +159,33 @@ def category_session_clicks(actions: DataFrame) -> DataFrame:
 
 
 def category_sessions(actions: DataFrame) -> DataFrame:
-    """Click, order and pay counts per (category, session).
+    """The category touches of each session: ``session_id``, ``category_id`` and ``kind``, one row per touch.
 
-    Both top-ten reports follow from this table: category totals are its sums, and sessions are
-    ranked on its rows.
+    Both top-ten reports follow from this table: category totals are its counts, and sessions are
+    ranked by its clicks.
     """
-    return (
-        actions.select("session_id", F.inline(_touch_array()))
-        .where(F.col("category_id").isNotNull())
-        .groupBy("category_id", "session_id")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in KINDS])
-    )
+    return actions.select("session_id", F.inline(_touch_array())).where(F.col("category_id").isNotNull())
 
 
 def top_sessions_per_category(touches: DataFrame, categories: int = 10, k: int = 10) -> DataFrame:
     """For each of the top ``categories``, the ``k`` sessions with most clicks (ties by session id).
 
-    ``touches`` is :func:`category_sessions`.  It is used twice, for the totals and for the ranks, with all
-    its counts each time, so Spark computes and shuffles it once.  The
-    ``row_number() <= k`` filter plans as a window group limit, applied before
+    ``touches`` is :func:`category_sessions`.  It is used twice, for the totals and for the ranks, with the
+    same columns, so Spark shuffles the actions below it once.  Totals are counted by category alone and
+    sessions only within the top categories, so no task holds a count for every category of every session.
+    The ``row_number() <= k`` filter plans as a window group limit, applied before
     and after the shuffle, so each task forwards at most ``k`` rows per category.
     """
-    counts = [f"{kind}_count" for kind in KINDS]
-    totals = touches.groupBy("category_id").agg(*[F.sum(c).alias(c) for c in counts])
-    top = totals.orderBy(*_popularity()).limit(categories).select("category_id")
-    clicked = touches.where((F.col("click_count") > 0) & (sum(F.col(c) for c in counts) > 0))
+    top = _kind_counts(touches).orderBy(*_popularity()).limit(categories).select("category_id")
+    clicks = (
+        touches.where(F.col("kind") == "click")
+        .join(F.broadcast(top), "category_id", "left_semi")
+        .groupBy("category_id", "session_id")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+    )
     w = Window.partitionBy("category_id").orderBy(F.desc("click_count"), F.asc("session_id"))
     return (
-        clicked.join(F.broadcast(top), "category_id", "left_semi")
-        .withColumn("rank", F.row_number().over(w).cast("int"))
+        clicks.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select("category_id", "rank", "session_id", "click_count")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from clickpulse.plans import action_jobs, ad_jobs, area_jobs, behaviour_jobs, category_jobs, funnel_jobs, session_jobs
@@ -63,3 +65,15 @@ def test_repeated_rows_are_merged_after_the_shuffle(spark, sf_small):
     for job in (behaviour_jobs.page_engagement, behaviour_jobs.search_term_results):
         before_shuffle = _plan(job(spark, sf_small)).split("FileScan")[0].rsplit("Exchange", 1)[1]
         assert "Aggregate" not in before_shuffle
+
+
+def test_sessions_are_counted_only_within_top_categories(spark, sf_small):
+    plan = _plan(category_jobs.top_sessions_per_category(spark, sf_small))
+    below = re.split(r"Aggregate\(keys=\[category_id#\d+L?, session_id#\d+\]", plan)
+    assert len(below) > 1 and "BroadcastHashJoin [category_id#" in below[-1]
+
+
+def test_top_sessions_shuffle_the_log_twice(spark, sf_small):
+    df = category_jobs.top_sessions_per_category(spark, sf_small)
+    df.collect()
+    assert len(re.findall(r"FileScan parquet .*click_category_id", _plan(df).split("Initial Plan")[0])) <= 2
