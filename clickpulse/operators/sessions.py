@@ -169,8 +169,13 @@ def session_cohort(actions: DataFrame, users: DataFrame, params) -> DataFrame:
 
 
 def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Typed actions of the cohort's sessions (membership by session, repeats kept)."""
-    return actions.join(cohort.select("session_id"), "session_id", "left_semi").select(*actions.columns)
+    """Typed actions of the cohort's sessions (membership by session, repeats kept).
+
+    Each task keeps its part of the session ids in a hash table and streams the actions past it,
+    instead of sorting them: there are many actions to a session.
+    """
+    ids = cohort.select("session_id").hint("shuffle_hash")
+    return actions.join(ids, "session_id", "left_semi").select(*actions.columns)
 
 
 def _bucket_counts(sessions: DataFrame, measure: str, buckets) -> list[Column]:

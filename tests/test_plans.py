@@ -73,6 +73,11 @@ def test_sessions_are_counted_only_within_top_categories(spark, sf_small):
     assert len(below) > 1 and "BroadcastHashJoin [category_id#" in below[-1]
 
 
+def test_cohort_actions_are_not_sorted(spark, sf_small):
+    joined = _plan(session_jobs.cohort_actions(spark, sf_small)).split("FileScan")[0]
+    assert "ShuffledHashJoin [session_id#" in joined and "Sort" not in joined
+
+
 def test_top_sessions_shuffle_the_log_twice(spark, sf_small):
     df = category_jobs.top_sessions_per_category(spark, sf_small)
     df.collect()
