@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from clickpulse.plans import action_jobs, ad_jobs, area_jobs, behaviour_jobs, category_jobs, funnel_jobs, session_jobs
+from clickpulse.plans import action_jobs, ad_jobs, area_jobs, behaviour_jobs, category_jobs, funnel_jobs, report_jobs, session_jobs
+from clickpulse.plans.session_jobs import DEFAULT_TASK
+from clickpulse.sources.tables import read_user_info
 
 
 def _plan(df) -> str:
@@ -78,6 +80,13 @@ def test_cohort_actions_are_not_sorted(spark, sf_small):
     assert "ShuffledHashJoin [session_id#" in joined and "Sort" not in joined
 
 
+def test_reports_of_a_session_task_do_not_sort_the_log(spark, sf_small):
+    actions = session_jobs.task_actions(spark, sf_small)
+    task = report_jobs.SessionTask(actions, read_user_info(spark, sf_small), DEFAULT_TASK)
+    for name, rows in task.reports(10, 1).items():
+        assert "SortMergeJoin [session_id#" not in _plan(rows), name
+
+
 def test_top_sessions_shuffle_the_log_twice(spark, sf_small):
     df = category_jobs.top_sessions_per_category(spark, sf_small)
     df.collect()
