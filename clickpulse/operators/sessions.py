@@ -42,6 +42,8 @@ STEP_LENGTH_BUCKETS = (
     ("30_60", 31, 60),
     ("60", 61, None),
 )
+# The log is summarized in at least this many parts, so that each task holds few of its rows.
+SUMMARY_PARTS = 64
 
 
 def summarize_sessions(actions: DataFrame) -> DataFrame:
@@ -50,11 +52,17 @@ def summarize_sessions(actions: DataFrame) -> DataFrame:
     user_id is the smallest user id of the session; start/end are the earliest
     and latest readable times and visit_length their gap in whole seconds;
     step_length counts rows (repeats included); keywords and clicked
-    categories are distinct and sorted.  All aggregates merge map-side, so a
-    long session is pre-aggregated before the shuffle by session.
+    categories are distinct and sorted.
+
+    Collecting sets keeps a task's rows in memory until they are sorted by session.  So the
+    rows are first dealt out by session and hour, in small parts whatever the size of the file
+    splits; each part is aggregated, and the results are merged by session.  A long
+    session spreads over the parts of its hours.
     """
+    parts = max(SUMMARY_PARTS, int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        actions.groupBy("session_id")
+        actions.repartition(parts, "session_id", F.date_trunc("hour", "action_time"))
+        .groupBy("session_id")
         .agg(
             F.min("user_id").alias("user_id"),
             F.min("action_time").alias("start_time"),

@@ -68,6 +68,7 @@ class SessionTask:
 
     def __init__(self, actions: DataFrame, users: DataFrame, params: TaskParams):
         work_root(actions.sparkSession)
+        self.log = actions
         self.cohort = sessions.session_cohort(actions, users, params).checkpoint(eager=True)
         self.actions = sessions.cohort_actions(actions, self.cohort)
 
@@ -84,7 +85,8 @@ class SessionTask:
             join_sorted(F.col("search_keywords")).alias("search_keywords"),
             join_sorted(F.col("click_category_ids")).alias("click_category_ids"),
         )
-        return rows, sampling.sample_session_details(self.actions, sample)
+        # Sampled sessions are in the cohort, so whole rows of the log need not be shuffled to match them with it.
+        return rows, sampling.sample_session_details(self.log, sample)
 
     def top_categories(self) -> DataFrame:
         return categories.top_categories(self.actions, TOP_K).drop("rank")

@@ -87,6 +87,20 @@ def test_reports_of_a_session_task_do_not_sort_the_log(spark, sf_small):
         assert "SortMergeJoin [session_id#" not in _plan(rows), name
 
 
+def test_sessions_are_summarized_in_small_parts_not_in_file_splits(spark, sf_small):
+    above_scan = _plan(session_jobs.summarize_sessions(spark, sf_small)).split("FileScan")[0]
+    dealt = above_scan.rsplit("Exchange hashpartitioning(session_id#", 1)[1]
+    assert "Aggregate" not in dealt
+    assert int(re.search(r", (\d+)\), REPARTITION", dealt)[1]) >= 64
+
+
+def test_sampled_actions_are_found_without_shuffling_the_log(spark, sf_small):
+    actions = session_jobs.task_actions(spark, sf_small)
+    task = report_jobs.SessionTask(actions, read_user_info(spark, sf_small), DEFAULT_TASK)
+    details = _plan(task.random_extract(10, 1)[1])
+    assert "BroadcastHashJoin [session_id#" in details and "ShuffledHashJoin" not in details
+
+
 def test_top_sessions_shuffle_the_log_twice(spark, sf_small):
     df = category_jobs.top_sessions_per_category(spark, sf_small)
     df.collect()
